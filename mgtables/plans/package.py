@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,48 +13,80 @@ from ..operators import runs as R
 from ..sources.tables import Inputs
 
 
+def memoized(method):
+    """Build a DataFrame once per object and argument list, so shared pieces are one subtree."""
+
+    @functools.wraps(method)
+    def wrapper(self, *args):
+        key = (method.__name__, args)
+        if key not in self._memo:
+            self._memo[key] = method(self, *args)
+        return self._memo[key]
+
+    return wrapper
+
+
 class Packaging:
     """Shared building blocks of the packaging queries over one input folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.inp = Inputs(spark, data_dir)
+        self._memo = {}
+        self._tables = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.inp.table(name)
+        return self._tables[name]
 
+    @memoized
     def resolved(self) -> DataFrame:
-        return R.resolve_runs(self.inp.run_settings, self.inp.run_info)
+        return R.resolve_runs(self.table("run_settings"), self.table("run_info"))
 
+    @memoized
     def routed(self) -> DataFrame:
-        return R.route_run_track(self.resolved(), self.inp.logsheet, self.inp.run_track)
+        return R.route_run_track(self.resolved(), self.table("logsheet"), self.table("run_track"))
 
+    @memoized
     def provenance(self, override: bool = False) -> DataFrame:
         return R.attach_provenance(self.routed(), override=override)
 
+    @memoized
     def accessions(self) -> DataFrame:
-        return R.attach_accessions(self.resolved(), self.inp.accessions)
+        return R.attach_accessions(self.resolved(), self.table("accessions"))
 
+    @memoized
     def links(self) -> DataFrame:
-        return R.read_links(self.inp.accessions, self.inp.file_reports)
+        return R.read_links(self.table("accessions"), self.table("file_reports"))
 
+    @memoized
     def runs(self) -> DataFrame:
-        return C.prepared_runs(self.inp.run_settings, self.resolved(), self.inp.tree_files)
+        return C.prepared_runs(self.table("run_settings"), self.resolved(), self.table("tree_files"))
 
+    @memoized
     def chunk_plan(self) -> DataFrame:
-        return C.chunk_merge_plan(self.runs(), self.inp.tree_files)
+        return C.chunk_merge_plan(self.runs(), self.table("tree_files"))
 
+    @memoized
     def checked(self) -> DataFrame:
-        return C.check_required_files(self.runs(), self.inp.tree_files, self.chunk_plan())
+        return C.check_required_files(self.runs(), self.table("tree_files"), self.chunk_plan())
 
+    @memoized
     def classified(self) -> DataFrame:
-        return C.classify_sequence_files(self.runs(), self.inp.tree_files)
+        return C.classify_sequence_files(self.runs(), self.table("tree_files"))
 
+    @memoized
     def rna(self) -> DataFrame:
-        return C.rna_labels(self.inp.tree_files)
+        return C.rna_labels(self.table("tree_files"))
 
+    @memoized
     def manifest(self) -> DataFrame:
         return C.effective_manifest(self.checked(), self.rna(), self.classified())
 
+    @memoized
     def layout(self, with_sequences: bool = True) -> DataFrame:
-        return C.crate_layout_plan(self.runs(), self.inp.tree_files, self.manifest(), with_sequences)
+        return C.crate_layout_plan(self.runs(), self.table("tree_files"), self.manifest(), with_sequences)
 
 
 def valid_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +184,7 @@ def retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issues(p: Packaging, override: bool = False) -> DataFrame:
     """Every failed check of every configured run as ``run_id, check, severity, detail``."""
-    settings = p.inp.run_settings
+    settings = p.table("run_settings")
     resolved = p.resolved()
 
     def issue(df, check, detail):
