@@ -265,14 +265,31 @@ def attach_download_links(nodes: DataFrame, checksums: DataFrame, base: str) ->
     joined = nodes.join(checksums, ["run_id", "node_id"], "left")
     is_file = F.get_json_object("json", "$['@type']") == "File"
     url = content_url(base, F.col("md5"))
-    patched = F.regexp_replace(
-        F.regexp_replace("json", r'"downloadUrl"\s*:\s*"[^"]*"\s*,?\s*', ""),
-        r"\}\s*$",
-        F.concat(F.lit(', "downloadUrl": "'), url, F.lit('", "contentSize": "'), F.col("size").cast("string"), F.lit('"}')),
-    )
+    patched = set_string_fields(F.col("json"), {"downloadUrl": url, "contentSize": F.col("size").cast("string")})
     has_sum = F.col("md5").isNotNull()
     return joined.select(
         "run_id", "node_id",
         F.when(is_file & has_sum, patched).otherwise(F.col("json")).alias("json"),
         (is_file & ~has_sum).alias("missing_checksum"),
     )
+
+
+def set_string_fields(json_text: F.Column, fields: dict[str, F.Column]) -> F.Column:
+    """A flat JSON object's text with string ``fields`` set: old values removed, new ones appended."""
+    text = json_text
+    for key in fields:
+        member = rf'"{key}"\s*:\s*"(?:[^"\\]|\\.)*"'
+        # Drop the member with the comma before it, or (when it comes first) the one after it.
+        text = F.regexp_replace(text, rf"\s*,\s*{member}", "")
+        text = F.regexp_replace(text, rf"{member}\s*,?\s*", "")
+    added = F.concat_ws(", ", *[F.concat(F.lit(f'"{k}": '), json_escaped_string(v)) for k, v in fields.items()])
+    empty = text.rlike(r"^\s*\{\s*\}\s*$")
+    return F.when(empty, F.concat(F.lit("{"), added, F.lit("}"))).otherwise(
+        F.regexp_replace(text, r"\s*\}\s*$", F.concat(F.lit(", "), added, F.lit("}")))
+    )
+
+
+def json_escaped_string(c: F.Column) -> F.Column:
+    """A JSON string literal (with quotes) of ``c``."""
+    quoted = F.to_json(F.array(c))
+    return quoted.substr(F.lit(2), F.length(quoted) - 2)

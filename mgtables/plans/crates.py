@@ -15,10 +15,12 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import checksums as S
 from ..operators import crates as K
 from ..operators import runs as R
 from ..operators import completeness as C
 from ..session import fresh_output_dir
+from ..sources.tables import Inputs
 from .package import Packaging, issues, memoized
 
 # Creator codes of the run-track sheets and how they appear in documents.
@@ -31,6 +33,8 @@ CONTEXT_FIELDS = (
     "workflow_url", "accession", "accession_url", "forward_reads_link", "reverse_reads_link",
 )
 WORKFLOW_URL = "urn:workflow-version:"
+# Base of the content-addressed store that download links point into; set per deployment.
+DEFAULT_STORE_URL = "https://data.example.org/files/md5"
 
 
 def default_template() -> str:
@@ -129,6 +133,29 @@ def crate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crates(spark, data_dir).documents()
 
 
+def read_checksums(spark: SparkSession, data_dir: str, sidecar_md5: DataFrame | None = None,
+                   content_md5: DataFrame | None = None) -> DataFrame:
+    """MD5 and byte size of every prepared crate file.
+
+    ``sidecar_md5`` and ``content_md5`` (``rel_path, md5``, e.g. from
+    ``sources.checksums``) supply checksums where sidecars or file contents can be
+    read; without them only empty files get one.
+    """
+    files = S.crate_files(Inputs(spark, data_dir).tree_files)
+    return S.file_checksums(files, sidecar_md5, content_md5)
+
+
+def attach_download_links(spark: SparkSession, data_dir: str, base: str = DEFAULT_STORE_URL,
+                          sidecar_md5: DataFrame | None = None, content_md5: DataFrame | None = None) -> DataFrame:
+    """Every graph node with ``downloadUrl`` and ``contentSize`` set on File nodes that have a checksum.
+
+    File nodes without one are kept unchanged and flagged by ``missing_checksum``.
+    """
+    nodes = Crates(spark, data_dir).ordered().select("run_id", "node_id", "json")
+    sums = read_checksums(spark, data_dir, sidecar_md5, content_md5).where(F.col("md5").isNotNull())
+    return K.attach_download_links(nodes, sums.select("run_id", "node_id", "md5", "size"), base)
+
+
 def run_build_crates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, with_sequences: bool = True,
     template: str | None = None, today=None, override: bool = False,

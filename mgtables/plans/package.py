@@ -168,7 +168,7 @@ def effective_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crate_layout_plan(spark: SparkSession, data_dir: str, with_sequences: bool = True) -> DataFrame:
     """Where each entry of a run's results folder goes in the crate."""
-    return Packaging(spark, data_dir).layout(with_sequences).drop("run_id")
+    return Packaging(spark, data_dir).layout(with_sequences).select("run_id", "src", "dst", "action")
 
 
 def upload_manifest(spark: SparkSession, data_dir: str, with_sequences: bool = True) -> DataFrame:

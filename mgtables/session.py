@@ -37,8 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        # The setting cannot change once the session runs; the context's checkpoint
+        # folder is set instead and found by the lookup above on the next call.
         root = tempfile.mkdtemp(prefix="mgtables-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -12,7 +12,7 @@ def spark():
     session = local_session(app="mgtables-tests", cores="4", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mgtables-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mgtables-test-ckpt-"))
     yield session
 
 
