@@ -1,12 +1,13 @@
-"""Join helpers."""
+"""Join and partitioning helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a lookup side may have to be broadcast to every task: a
+# chosen-file row is about 150 bytes, so the bound keeps a broadcast under ~100 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -19,3 +20,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan arrives in fewer splits than there are cores.
+
+    A Parquet file is split by row group, so a small table written as one row group
+    is read by one task, and all per-line parsing after it would run on one core. A
+    round-robin repartition then costs one shuffle of the (small) input. A large
+    input already has at least as many splits as cores and is left as it is, so no
+    shuffle is added at scale. Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

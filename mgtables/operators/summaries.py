@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from .. import FUNCTIONAL_KINDS, TAXONOMY_KINDS
 from ..functions.lineage import RANK_COLUMNS, lineage_columns, lineage_is_valid
-from ..functions.records import csv_fields, csv_is_wellformed, decimal_number, tsv_fields, whole_number
-from .joins import bounded_broadcast
+from ..functions.records import csv_fields, csv_is_wellformed, csv_raw_fields, decimal_number, tsv_fields, whole_number
+from .joins import bounded_broadcast, spread_thin_scan
 
 HEADER_LINE = 2
 TAXID_FIELD = "taxid"
@@ -54,9 +54,9 @@ def summary_kind_of_path(path) -> F.Column:
 
 
 def chosen_files(resolution: DataFrame, kind: str) -> DataFrame:
-    """The files chosen for ``kind``: ``path`` (root + '/' + rel_path), ``ref_code``, ``sample_ord``."""
+    """The files chosen for ``kind``: ``path`` (root + '/' + rel_path), ``ref_code``, ``sample_ord``, ``kind``."""
     return resolution.where(F.col("found") & (F.col("kind") == kind)).select(
-        F.concat(F.col("root"), F.lit("/"), F.col("rel_path")).alias("path"), "ref_code", "sample_ord"
+        F.concat(F.col("root"), F.lit("/"), F.col("rel_path")).alias("path"), "ref_code", "sample_ord", "kind"
     )
 
 
@@ -147,8 +147,10 @@ def parsed_taxonomy(taxonomy_lines: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` has ``path`` and any columns to carry (``ref_code``, ``sample_ord``).
     """
     bound = bounded_broadcast(_headers_of(taxonomy_lines, files))
-    data = taxonomy_lines.where((F.col("line_no") > HEADER_LINE) & (F.col("text") != "")).select(
-        "line_id", "path", "line_no", "text"
+    data = spread_thin_scan(
+        taxonomy_lines.where((F.col("line_no") > HEADER_LINE) & (F.col("text") != "")).select(
+            "line_id", "path", "line_no", "text"
+        )
     )
     return _parse_taxonomy(data.join(bound, "path", "inner"))
 
@@ -196,7 +198,8 @@ def _parse_functional(lines: DataFrame, kind_col: F.Column | None = None, kind:
 
     Either a fixed ``kind`` or a per-row ``kind_col`` decides the layout.
     """
-    fields = csv_fields("text")
+    raw = csv_raw_fields("text")
+    fields = csv_fields("text", raw)
     n = F.size(fields)
     if kind is not None:
         expected = F.lit(len(FUNCTIONAL_LAYOUTS[kind][0]))
@@ -207,7 +210,7 @@ def _parse_functional(lines: DataFrame, kind_col: F.Column | None = None, kind:
         count_text = F.when(go_like, F.try_element_at(fields, F.lit(4))).otherwise(F.try_element_at(fields, F.lit(1)))
     count = whole_number(count_text)
     reason = (
-        F.when(~csv_is_wellformed("text") | (n != expected), F.lit("field_count"))
+        F.when(~csv_is_wellformed("text", raw) | (n != expected), F.lit("field_count"))
         .when(count.isNull(), F.lit("bad_count"))
     )
     return lines.select("*", fields.alias("_fields"), reason.alias("reason"), count.alias("abundance"))
@@ -216,12 +219,14 @@ def _parse_functional(lines: DataFrame, kind_col: F.Column | None = None, kind:
 def parsed_functional(summary_lines: DataFrame, files: DataFrame, kind: str | None = None) -> DataFrame:
     """Non-empty lines of the chosen files, parsed.
 
-    With ``kind`` given all files are of that kind; otherwise ``files`` carries a
-    ``kind`` column and one scan serves every functional kind.
+    ``files`` carries a ``kind`` column (one scan then serves every functional kind)
+    or ``kind`` names the kind of all of them. Taking the layout from the file side
+    keeps the parse after the join, so it runs in the tasks that
+    ``spread_thin_scan`` feeds rather than in the scan's own tasks.
     """
-    lines = summary_lines.where(F.col("text") != "").select("line_id", "path", "line_no", "text")
+    lines = spread_thin_scan(summary_lines.where(F.col("text") != "").select("line_id", "path", "line_no", "text"))
     joined = lines.join(bounded_broadcast(files), "path", "inner")
-    if kind is not None:
+    if "kind" not in files.columns:
         return _parse_functional(joined, kind=kind)
     return _parse_functional(joined, kind_col=F.col("kind"))
 

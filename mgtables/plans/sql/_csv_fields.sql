@@ -1,4 +1,4 @@
 list_transform(
-  regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+  regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"]*)', 1),
   lambda x: CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END
 )
