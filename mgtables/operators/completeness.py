@@ -91,14 +91,14 @@ def prepared_runs(run_settings: DataFrame, resolved: DataFrame, tree_files: Data
     return runs.join(resolved.select("run_id", F.when(F.col("found"), F.col("prefix")).alias("prefix")), "run_id", "left")
 
 
-def chunk_merge_plan(runs: DataFrame, tree_files: DataFrame) -> DataFrame:
+def chunk_merge_plan(runs: DataFrame, tree_files: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
     """Ordered I5 chunks to concatenate, for each resolved run whose I5 table is split.
 
     ``runs`` are prepared runs with a prefix. Chunks are ordered by their number,
     not by listing order; a run with no chunks is ``missing``.
     """
     runs = runs.where(F.col("prefix").isNotNull()).select("run_id", "prefix")
-    files = _files(tree_files).select(
+    files = _files(tree_files, root).select(
         F.substring_index("rel_path", "/", 1).alias("run_id"), "rel_path", "name",
         F.regexp_extract("rel_path", r"^[^/]+/(.*)/[^/]*$", 1).alias("_dir"),
     ).where(F.col("_dir") == "results/functional-annotation")
@@ -110,7 +110,7 @@ def chunk_merge_plan(runs: DataFrame, tree_files: DataFrame) -> DataFrame:
         F.bool_or(F.col("name") == F.concat(F.col("prefix"), F.lit(".merged_CDS.I5.tsv.chunks"))).alias("_marker"),
         F.bool_or(F.col("name") == F.concat(F.col("prefix"), F.lit(".merged_CDS.I5.tsv.gz"))).alias("_merged"),
         F.array_sort(
-            F.collect_list(F.when(is_chunk, F.struct(middle.cast("decimal(38,0)").alias("n"), F.col("rel_path").alias("p"))))
+            F.collect_list(F.when(is_chunk, F.struct(*_number_order(middle), F.col("rel_path").alias("p"))))
         ).alias("_chunks"),
     )
     plan = runs.join(per_run, "run_id", "left")
@@ -129,6 +129,12 @@ def chunk_merge_plan(runs: DataFrame, tree_files: DataFrame) -> DataFrame:
     )
 
 
+def _number_order(digits: F.Column) -> list[F.Column]:
+    """Sort keys that order digit strings by numeric value at any length: digit count, then the digits."""
+    trimmed = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
+    return [F.length(trimmed).alias("n_digits"), trimmed.alias("digits")]
+
+
 def check_required_files(runs: DataFrame, tree_files: DataFrame, chunk_plan: DataFrame) -> DataFrame:
     """Status of every required path of every prepared run.
 
