@@ -223,7 +223,11 @@ def _with_parts(json_text: F.Column, parts: F.Column) -> F.Column:
 
 
 def crate_documents(ordered: DataFrame, parts: DataFrame, context_json: str) -> DataFrame:
-    """One JSON-LD document per run: ``run_id, n_nodes, document``."""
+    """One JSON-LD document per run: ``run_id, n_nodes, document, dangling_parts``.
+
+    ``dangling_parts`` lists the ``hasPart`` ids (sorted) that name no node of the
+    run's graph; a complete document has none.
+    """
     with_parts = ordered.join(parts.withColumnRenamed("parent", "node_id"), ["run_id", "node_id"], "left")
     node = F.when(F.col("parts").isNotNull() & (F.col("kind") == "template"), _with_parts(F.col("json"), F.col("parts"))).otherwise(
         F.col("json")
@@ -232,7 +236,15 @@ def crate_documents(ordered: DataFrame, parts: DataFrame, context_json: str) ->
     per_run = nodes.groupBy("run_id").agg(F.collect_list(F.struct("sort_key", "json")).alias("_nodes"))
     graph = F.array_join(F.transform(F.array_sort("_nodes", _node_order), lambda x: x["json"]), ", ")
     doc = F.concat(F.lit('{"@context": '), F.lit(context_json), F.lit(', "@graph": ['), graph, F.lit("]}"))
-    return per_run.select("run_id", F.size("_nodes").alias("n_nodes"), doc.alias("document"))
+    ids = ordered.select("run_id", "node_id")
+    named = parts.select("run_id", F.explode("parts").alias("node_id"))
+    dangling = named.join(ids, ["run_id", "node_id"], "left_anti").groupBy("run_id").agg(
+        F.array_sort(F.collect_set("node_id")).alias("_dangling")
+    )
+    return per_run.join(dangling, "run_id", "left").select(
+        "run_id", F.size("_nodes").alias("n_nodes"), doc.alias("document"),
+        F.coalesce(F.col("_dangling"), F.array().cast("array<string>")).alias("dangling_parts"),
+    )
 
 
 def _node_order(a: F.Column, b: F.Column) -> F.Column:

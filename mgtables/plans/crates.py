@@ -170,8 +170,15 @@ def run_build_crates(
     out = output_dir or fresh_output_dir(spark, "crates")
     crates = Crates(spark, data_dir, template, today, override)
     p = crates.p
-    problems = issues(p, override)
-    problems.write.mode("overwrite").parquet(os.path.join(out, "issues.parquet"))
+    samples = p.resolved().select("run_id", "source_mat_id")
+    crates.documents().join(samples, "run_id", "inner").write.mode("overwrite").parquet(os.path.join(out, "documents.parquet"))
+    docs = spark.read.parquet(os.path.join(out, "documents.parquet"))
+
+    dangling = docs.where(F.size("dangling_parts") > 0).select(
+        "run_id", F.lit("document").alias("check"), F.lit("error").alias("severity"),
+        F.concat(F.lit("parts without a node: "), F.array_join("dangling_parts", ", ")).alias("detail"),
+    )
+    issues(p, override).unionByName(dangling).write.mode("overwrite").parquet(os.path.join(out, "issues.parquet"))
     problems = spark.read.parquet(os.path.join(out, "issues.parquet"))
     bad = problems.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_issues"))
 
@@ -180,17 +187,25 @@ def run_build_crates(
     uploads = C.upload_manifest(p.manifest(), spark.read.parquet(os.path.join(out, "layout.parquet")), p.resolved())
     uploads.join(bad, "run_id", "left_anti").write.mode("overwrite").parquet(os.path.join(out, "uploads.parquet"))
 
-    docs = crates.documents().join(bad, "run_id", "left_anti")
-    samples = p.resolved().select("run_id", "source_mat_id")
-    docs = docs.join(samples, "run_id", "inner")
-    docs.select("source_mat_id", F.col("document").alias("value")).write.mode("overwrite").partitionBy("source_mat_id").text(
+    good = docs.join(bad, "run_id", "left_anti")
+    good.select("source_mat_id", F.col("document").alias("value")).write.mode("overwrite").partitionBy("source_mat_id").text(
         os.path.join(out, "documents")
     )
-    written = docs.select("run_id", "n_nodes")
-    summary = p.table("run_settings").select("run_id").join(bad, "run_id", "left").join(written, "run_id", "left")
+    prepared = p.runs().select("run_id", F.lit(True).alias("_prepared"))
+    summary = (
+        p.table("run_settings").select("run_id")
+        .join(bad, "run_id", "left")
+        .join(good.select("run_id", "n_nodes"), "run_id", "left")
+        .join(prepared, "run_id", "left")
+    )
+    status = (
+        F.when(F.col("_prepared").isNull(), F.lit("not_prepared"))
+        .when(F.col("n_issues").isNull() & F.col("n_nodes").isNotNull(), F.lit("packaged"))
+        .otherwise(F.lit("failed"))
+    )
     return summary.select(
         "run_id",
-        F.when(F.col("n_issues").isNull() & F.col("n_nodes").isNotNull(), F.lit("packaged")).otherwise(F.lit("failed")).alias("status"),
+        status.alias("status"),
         F.coalesce(F.col("n_issues"), F.lit(0)).cast("int").alias("n_issues"),
         F.col("n_nodes").cast("int").alias("n_nodes"),
     )
