@@ -193,22 +193,34 @@ def _count_index(kind: str) -> int:
     return FUNCTIONAL_LAYOUTS[kind][0].index("count") + 1
 
 
-def _parse_functional(lines: DataFrame, kind_col: F.Column | None = None, kind: str | None = None) -> DataFrame:
+# Layout of a line whose kind is unknown: three fields, the count first.
+DEFAULT_FIELDS, DEFAULT_COUNT_POS = 3, 1
+
+
+def layout_table(spark) -> DataFrame:
+    """``kind, n_fields, count_pos`` of the five functional kinds: a constant five-row table."""
+    rows = [(k, len(order), _count_index(k)) for k, (order, _) in FUNCTIONAL_LAYOUTS.items()]
+    return spark.createDataFrame(rows, "kind string, n_fields int, count_pos int")
+
+
+def _parse_functional(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """Parse CSV summary lines; ``reason`` is null for good lines.
 
-    Either a fixed ``kind`` or a per-row ``kind_col`` decides the layout.
+    A fixed ``kind`` gives the layout, or else each row's ``n_fields`` and
+    ``count_pos`` columns do (from ``layout_table``). Taking the layout from a
+    joined table keeps the parse after the join: a predicate on a column of the
+    joined side cannot move below it into the scan.
     """
     raw = csv_raw_fields("text")
     fields = csv_fields("text", raw)
     n = F.size(fields)
     if kind is not None:
         expected = F.lit(len(FUNCTIONAL_LAYOUTS[kind][0]))
-        count_text = F.try_element_at(fields, F.lit(_count_index(kind)))
+        count_pos = F.lit(_count_index(kind))
     else:
-        go_like = kind_col.isin("go", "go_slim")
-        expected = F.when(go_like, F.lit(4)).otherwise(F.lit(3))
-        count_text = F.when(go_like, F.try_element_at(fields, F.lit(4))).otherwise(F.try_element_at(fields, F.lit(1)))
-    count = whole_number(count_text)
+        expected = F.coalesce(F.col("n_fields"), F.lit(DEFAULT_FIELDS))
+        count_pos = F.coalesce(F.col("count_pos"), F.lit(DEFAULT_COUNT_POS))
+    count = whole_number(F.try_element_at(fields, count_pos))
     reason = (
         F.when(~csv_is_wellformed("text", raw) | (n != expected), F.lit("field_count"))
         .when(count.isNull(), F.lit("bad_count"))
@@ -220,15 +232,15 @@ def parsed_functional(summary_lines: DataFrame, files: DataFrame, kind: str | No
     """Non-empty lines of the chosen files, parsed.
 
     ``files`` carries a ``kind`` column (one scan then serves every functional kind)
-    or ``kind`` names the kind of all of them. Taking the layout from the file side
-    keeps the parse after the join, so it runs in the tasks that
-    ``spread_thin_scan`` feeds rather than in the scan's own tasks.
+    or ``kind`` names the kind of all of them. The layout columns travel with the
+    broadcast file list, so the parse runs in the tasks that ``spread_thin_scan``
+    feeds rather than in the scan's own tasks.
     """
     lines = spread_thin_scan(summary_lines.where(F.col("text") != "").select("line_id", "path", "line_no", "text"))
-    joined = lines.join(bounded_broadcast(files), "path", "inner")
     if "kind" not in files.columns:
-        return _parse_functional(joined, kind=kind)
-    return _parse_functional(joined, kind_col=F.col("kind"))
+        return _parse_functional(lines.join(bounded_broadcast(files), "path", "inner"), kind=kind)
+    with_layout = files.join(F.broadcast(layout_table(files.sparkSession)), "kind", "left")
+    return _parse_functional(lines.join(bounded_broadcast(with_layout), "path", "inner"))
 
 
 def combined_functional(parsed: DataFrame, kind: str) -> DataFrame:
@@ -243,11 +255,18 @@ def functional_quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def malformed_summary_lines(summary_lines: DataFrame) -> DataFrame:
-    """Quarantine over every functional summary line, chosen file or not."""
-    lines = summary_lines.where(F.col("text") != "").select(
-        "line_id", "path", "line_no", "text", summary_kind_of_path("path").alias("_kind")
+    """Quarantine over every functional summary line, chosen file or not.
+
+    The kind comes from the file name; its layout is looked up in the five-row
+    layout table (a broadcast of constant size).
+    """
+    lines = spread_thin_scan(
+        summary_lines.where(F.col("text") != "").select(
+            "line_id", "path", "line_no", "text", summary_kind_of_path("path").alias("kind")
+        )
     )
-    return functional_quarantine(_parse_functional(lines, kind_col=F.col("_kind")))
+    with_layout = lines.join(F.broadcast(layout_table(summary_lines.sparkSession)), "kind", "left")
+    return functional_quarantine(_parse_functional(with_layout))
 
 
 def is_taxonomy(kind: str) -> bool:
