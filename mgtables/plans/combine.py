@@ -225,9 +225,14 @@ def run_combine(
     output_dir: str | None = None,
     stem: str = DEFAULT_STEM,
     expected_keys: int = DEFAULT_EXPECTED_KEYS,
+    ordered: bool = False,
 ) -> DataFrame:
     """Run the whole combine job and return its per-kind report.
 
+    With ``ordered`` the rows of each table are written grouped by sample in sheet
+    order, then in line order within the file (a sort per table); by default they are
+    written in whatever order the scan gives, which needs no sort.
+
     Writes under ``output_dir`` (a fresh folder under the shared checkpoint folder
     by default):
 
@@ -246,7 +251,7 @@ def run_combine(
     staging = os.path.join(out, "_staging")
 
     deliverable = samples.deliverable_samples(inp.run_info, inp.tracker)
-    keys = samples.sample_keys(deliverable, ordered=False)
+    keys = samples.sample_keys(deliverable, ordered=ordered)
     resolution = inventory.table_file_resolution(keys, inp.tree_files)
     resolution.write.mode("overwrite").parquet(os.path.join(reports, "table_files.parquet"))
     resolution = spark.read.parquet(os.path.join(reports, "table_files.parquet"))
@@ -257,8 +262,8 @@ def run_combine(
     tax, fun = _all_kinds_parsed(inp, resolution)
     staged = {}
     for family, parsed, cols in (
-        ("taxonomy", tax, ["line_id", "path", "line_no", "reason", *summaries.TAXONOMY_COLUMNS]),
-        ("functional", fun, ["line_id", "path", "line_no", "text", "reason", "ref_code", "_fields", "abundance"]),
+        ("taxonomy", tax, ["line_id", "path", "line_no", "sample_ord", "reason", *summaries.TAXONOMY_COLUMNS]),
+        ("functional", fun, ["line_id", "path", "line_no", "sample_ord", "text", "reason", "ref_code", "_fields", "abundance"]),
     ):
         target = os.path.join(staging, family)
         parsed.select("kind", *cols).write.mode("overwrite").partitionBy("kind").parquet(target)
@@ -269,6 +274,8 @@ def run_combine(
     for kind in KINDS:
         family = "taxonomy" if kind in TAXONOMY_KINDS else "functional"
         part = spark.read.parquet(staged[family]).where(F.col("kind") == kind)
+        if ordered:
+            part = part.orderBy("sample_ord", "line_no")
         if kind in TAXONOMY_KINDS:
             table = summaries.combined_taxonomy(part)
             quarantined.append(summaries.taxonomy_quarantine(part).withColumn("kind", F.lit(kind)))
@@ -279,7 +286,9 @@ def run_combine(
             )
         pq = os.path.join(out, f"{stem}.{kind}.parquet")
         n_parquet = write_parquet(table, pq)
-        n_csv = write_csv(spark.read.parquet(pq), os.path.join(out, f"{stem}.{kind}.csv"))
+        # The CSV copy is read from the written Parquet; an ordered table is written
+        # from its sorted plan instead, since reading files back does not keep order.
+        n_csv = write_csv(table if ordered else spark.read.parquet(pq), os.path.join(out, f"{stem}.{kind}.csv"))
         written.append((kind, n_parquet, n_csv))
 
     q = quarantined[0]

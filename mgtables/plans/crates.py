@@ -21,6 +21,7 @@ from ..operators import runs as R
 from ..operators import completeness as C
 from ..session import fresh_output_dir
 from ..sources.tables import Inputs
+from ..writers import write_text_files
 from .package import Packaging, issues, memoized
 
 # Creator codes of the run-track sheets and how they appear in documents.
@@ -33,6 +34,8 @@ CONTEXT_FIELDS = (
     "workflow_url", "accession", "accession_url", "forward_reads_link", "reverse_reads_link",
 )
 WORKFLOW_URL = "urn:workflow-version:"
+# File name of a crate's metadata document.
+DOCUMENT_NAME = "ro-crate-metadata.json"
 # Base of the content-addressed store that download links point into; set per deployment.
 DEFAULT_STORE_URL = "https://data.example.org/files/md5"
 
@@ -163,7 +166,7 @@ def run_build_crates(
     """Run the packaging job and return one summary row per configured run.
 
     Writes under ``output_dir`` (a fresh folder under the shared checkpoint folder by
-    default): ``documents/`` (one ``ro-crate-metadata.json`` text per sample folder),
+    default): ``documents/<source_mat_id>/ro-crate-metadata.json`` (one document per run),
     ``layout.parquet``, ``uploads.parquet`` and ``issues.parquet``. A run with any
     error is reported and gets no document.
     """
@@ -188,8 +191,9 @@ def run_build_crates(
     uploads.join(bad, "run_id", "left_anti").write.mode("overwrite").parquet(os.path.join(out, "uploads.parquet"))
 
     good = docs.join(bad, "run_id", "left_anti")
-    good.select("source_mat_id", F.col("document").alias("value")).write.mode("overwrite").partitionBy("source_mat_id").text(
-        os.path.join(out, "documents")
+    target = F.concat_ws("/", F.lit(os.path.join(out, "documents")), F.col("source_mat_id"), F.lit(DOCUMENT_NAME))
+    write_text_files(good.select(target.alias("target"), F.col("document").alias("text"))).write.mode("overwrite").parquet(
+        os.path.join(out, "document_receipts.parquet")
     )
     prepared = p.runs().select("run_id", F.lit(True).alias("_prepared"))
     summary = (

@@ -65,3 +65,47 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
         F.url_decode(F.regexp_replace("path", r"^file:", "")).alias("path"),
         F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text"),
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "text")
+
+
+def union_batches(sheets: dict[int, DataFrame]) -> DataFrame:
+    """Stack per-batch sheets by column name, each tagged with its ``batch_number``.
+
+    Sheets of different batches may differ in columns; a column absent from one
+    sheet is null in its rows. Repeated rows are kept.
+    """
+    out = None
+    for number, sheet in sorted(sheets.items()):
+        tagged = sheet.withColumn("batch_number", F.lit(number).cast("int"))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no sheets to stack")
+    return out
+
+
+def read_batch_sheets(spark: SparkSession, paths_by_batch: dict[int, str], drop_index: bool = False) -> DataFrame:
+    """Read one headed CSV sheet per batch and stack them (``read_sheet`` then ``union_batches``)."""
+    return union_batches({n: read_sheet(spark, p, drop_index=drop_index) for n, p in paths_by_batch.items()})
+
+
+def read_file_reports(spark: SparkSession, paths) -> DataFrame:
+    """Staged sequence-archive file reports as ``(accession, body)``.
+
+    One JSON file per accession, named ``<accession>.json``; each file is read whole,
+    so pretty-printed bodies stay intact.
+    """
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_name").alias("_name"), "value")
+    accession = F.regexp_replace(F.url_decode("_name"), r"\.json$", "")
+    return files.select(accession.alias("accession"), F.col("value").alias("body"))
+
+
+def read_chunked_table(spark: SparkSession, chunk_paths) -> DataFrame:
+    """The numbered gzip chunks of split I5 tables read as one line table.
+
+    Returns ``run_id, chunk, line`` where ``run_id`` is the folder above
+    ``results/`` and ``chunk`` the number in ``<prefix>.merged_CDS.I5_<n>.tsv.gz``.
+    gzip is decompressed by the reader; each chunk file is one split.
+    """
+    lines = spark.read.text(chunk_paths).select(F.url_decode(F.col("_metadata.file_path")).alias("_p"), "value")
+    run_id = F.regexp_extract("_p", r"/([^/]+)/results/", 1)
+    chunk = F.regexp_extract("_p", r"\.merged_CDS\.I5_([0-9]+)\.tsv\.gz$", 1).try_cast("bigint")
+    return lines.select(run_id.alias("run_id"), chunk.alias("chunk"), F.col("value").alias("line"))

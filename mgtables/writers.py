@@ -223,3 +223,29 @@ def copy_files(plan: DataFrame) -> DataFrame:
     """Copy each ``source`` file unchanged to ``target``, spread over tasks."""
     spread = plan.select("source", "target").repartition(plan.sparkSession.sparkContext.defaultParallelism * 4)
     return spread.mapInPandas(_copy, RECEIPT_SCHEMA)
+
+
+# -------------------------------------------------------------------- text ---
+
+
+def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for target, text in zip(pdf["target"], pdf["text"]):
+            try:
+                sink = _Sink(target)
+                sink.write(text.encode("utf-8"))
+                rows.append((None, target, *sink.close(), None))
+            except OSError as exc:
+                rows.append((None, target, None, None, f"{type(exc).__name__}: {exc}"))
+        yield _receipts(rows)
+
+
+def write_text_files(docs: DataFrame) -> DataFrame:
+    """Write each row's ``text`` (UTF-8) to the file named by ``target``, exactly that name.
+
+    For documents whose file name matters (a crate's ``ro-crate-metadata.json``),
+    where Spark's own writers would choose part-file names.
+    """
+    spread = docs.select("target", "text").repartition(docs.sparkSession.sparkContext.defaultParallelism * 4)
+    return spread.mapInPandas(_texts, RECEIPT_SCHEMA)

@@ -170,3 +170,22 @@ def test_issue_keys_unique_and_documents_whole(spark, made_up):
             assert part["@id"] in ids
     assert "./sequence-categorisation/SSU.RF00177.fa.gz" in ids and f"./{P}.merged.fasta.bz2" in ids
     assert not any("{" in i for i in ids)
+
+
+def test_build_job_writes_documents_under_their_names(spark, made_up, tmp_path):
+    out = str(tmp_path / "crates")
+    summary = {r.run_id: r.status for r in crates.run_build_crates(spark, made_up, out).collect()}
+    assert summary["FC1.UDI002"] == "not_prepared" and summary[RUN] == "failed"
+    # The made-up run has missing files, so it gets no document.
+    assert not (tmp_path / "crates" / "documents" / "SITE_1").exists()
+
+
+def test_build_job_documents_on_staged_tables(spark, small_dir, tmp_path):
+    out = tmp_path / "crates"
+    summary = crates.run_build_crates(spark, small_dir, str(out)).collect()
+    packaged = [r.run_id for r in summary if r.status == "packaged"]
+    docs = sorted((out / "documents").glob("*/ro-crate-metadata.json"))
+    assert len(docs) == len(packaged)
+    for path in docs:
+        doc = json.loads(path.read_text(encoding="utf-8"))
+        assert {n["@id"] for n in doc["@graph"]} >= {"./", "ro-crate-metadata.json"}
