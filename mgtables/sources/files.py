@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import sequence
+
 
 def read_sheet(spark: SparkSession, paths, drop_index: bool = False, batch_number: int | None = None) -> DataFrame:
     """Headed CSV sheet, every column as text, plus ``row_ord`` in sheet order.
 
     Sheets are read as text because inference turns a batch label such as ``001``
     into a number. ``row_ord`` keeps sheet order, which first-wins and last-wins
-    rules depend on: files are ordered by name and lines by position.
+    rules depend on: files are ordered by name and lines by position, and rows are
+    numbered by a distributed range sort rather than a window over one task.
     """
     df = (
         spark.read.option("header", True)
@@ -33,18 +36,13 @@ def read_sheet(spark: SparkSession, paths, drop_index: bool = False, batch_numbe
     df = df.withColumn("_pos", F.monotonically_increasing_id())
     if drop_index:
         df = df.drop(df.columns[0])
-    df = df.withColumn("row_ord", F.dense_rank().over(_order_window()) - 1).drop("_file", "_pos")
+    df = sequence(df, ["_file", "_pos"], name="_seq")
+    df = df.withColumn("row_ord", F.col("_seq") - 1).drop("_file", "_pos", "_seq")
     if batch_number is not None:
         df = df.withColumn("batch_number", F.lit(batch_number))
     return df
 
 
-def _order_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_file", "_pos")
-
-
 def read_archive_list(spark: SparkSession, path: str) -> DataFrame:
     """The headerless archive list as ``(line_no, line)``, one row per line, empty ones kept."""
     lines = spark.read.text(path, wholetext=True)
