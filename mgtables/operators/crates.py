@@ -22,6 +22,8 @@ FUNCTIONAL_ID = "./functional-annotation/"
 SEQUENCE_CATEGORISATION_ID = "./sequence-categorisation/"
 CONFIG_ID = "./config.yml"
 PERSON_POSITION = 5
+# Placeholder that the template's workflow version node must carry in its @id.
+VERSION_PLACEHOLDER = "{workflow_version}"
 RNA_MEDIA_TYPE = "application/gzip"
 TSV_MEDIA_TYPE = "text/tab-separated-values"
 # Human-readable labels of the sequence-file classes.
@@ -47,7 +49,10 @@ def template_nodes(template: str | Mapping) -> tuple[str, list[tuple[int, str]]]
     the driver and shipped to the tasks inside the plan.
     """
     doc = json.loads(template) if isinstance(template, str) else dict(template)
-    nodes = [(i, json.dumps(n, ensure_ascii=False)) for i, n in enumerate(doc["@graph"])]
+    graph = doc.get("@graph") or []
+    if not any(VERSION_PLACEHOLDER in str(n.get("@id", "")) for n in graph):
+        raise ValueError(f"the crate template has no workflow version node (an @id holding {VERSION_PLACEHOLDER})")
+    nodes = [(i, json.dumps(n, ensure_ascii=False)) for i, n in enumerate(graph)]
     return json.dumps(doc.get("@context")), nodes
 
 

@@ -249,3 +249,25 @@ def write_text_files(docs: DataFrame) -> DataFrame:
     """
     spread = docs.select("target", "text").repartition(docs.sparkSession.sparkContext.defaultParallelism * 4)
     return spread.mapInPandas(_texts, RECEIPT_SCHEMA)
+
+
+def _compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for source, target in zip(pdf["source"], pdf["target"]):
+            try:
+                with open(source, "rb") as src:
+                    rows.append((source, target, *_pump(src, _Sink(target, compress=True)), None))
+            except OSError as exc:
+                rows.append((source, target, None, None, f"{type(exc).__name__}: {exc}"))
+        yield _receipts(rows)
+
+
+def compress_files(plan: DataFrame) -> DataFrame:
+    """bzip2-compress each ``source`` file into ``target`` (its ``.bz2`` name), spread over tasks.
+
+    For run trees unpacked elsewhere; the source stays where it is (a retention plan
+    decides what is removed later).
+    """
+    spread = plan.select("source", "target").repartition(plan.sparkSession.sparkContext.defaultParallelism * 4)
+    return spread.mapInPandas(_compress, RECEIPT_SCHEMA)

@@ -1,9 +1,11 @@
-"""Checksums of crate files: sidecars, hashed content and empty files, and the download links built from them."""
+"""Crate files: checksums from sidecars, content and empty files, download links, the template's version node, compressed copies."""
 
 import datetime as dt
 import hashlib
 import json
 
+import pytest
+
 from mgtables.operators import checksums as S
 from mgtables.operators import crates as K
 from mgtables.sources.checksums import read_content_md5, read_sidecar_md5
@@ -89,3 +91,27 @@ def test_download_links_only_on_file_nodes_with_checksums(spark):
     c = json.loads(out["./c.txt"].json)
     assert c == {"@id": "./c.txt", "@type": "File", "downloadUrl": "https://store.test/md5/cd/" + "e" * 30, "contentSize": "9"}
     assert not out["./"].missing_checksum and json.loads(out["./"].json) == {"@id": "./", "@type": "Dataset"}
+
+
+def test_template_without_version_node_is_refused():
+    with pytest.raises(ValueError):
+        K.template_nodes({"@context": "x", "@graph": [{"@id": "./", "@type": "Dataset"}]})
+    context, nodes = K.template_nodes({"@context": "x", "@graph": [{"@id": "#workflow-{workflow_version}"}]})
+    assert context == '"x"' and nodes == [(0, '{"@id": "#workflow-{workflow_version}"}')]
+
+
+def test_compress_files_round_trip(spark, tmp_path):
+    import bz2
+
+    from mgtables.writers import compress_files
+
+    sources = {tmp_path / f"f{i}.fasta": (f">r{i}\n" + "ACGT" * 1000 + "\n").encode() for i in range(3)}
+    for path, body in sources.items():
+        path.write_bytes(body)
+    plan = spark.createDataFrame([(str(p), f"{p}.bz2") for p in sources], "source string, target string")
+    receipts = {r.source: r for r in compress_files(plan).collect()}
+    for path, body in sources.items():
+        packed = (tmp_path / f"{path.name}.bz2").read_bytes()
+        assert bz2.decompress(packed) == body
+        assert receipts[str(path)].bytes == len(packed) and receipts[str(path)].md5 == hashlib.md5(packed).hexdigest()
+        assert path.read_bytes() == body
