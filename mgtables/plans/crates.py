@@ -174,7 +174,16 @@ def run_build_crates(
     crates = Crates(spark, data_dir, template, today, override)
     p = crates.p
     samples = p.resolved().select("run_id", "source_mat_id")
-    crates.documents().join(samples, "run_id", "inner").write.mode("overwrite").parquet(os.path.join(out, "documents.parquet"))
+    # The graph's nodes and part lists feed both the documents and their checks;
+    # they are stored once, so the plan behind them runs once.
+    crates.ordered().write.mode("overwrite").parquet(os.path.join(out, "_nodes.parquet"))
+    crates.parts().write.mode("overwrite").parquet(os.path.join(out, "_parts.parquet"))
+    documents = K.crate_documents(
+        spark.read.parquet(os.path.join(out, "_nodes.parquet")),
+        spark.read.parquet(os.path.join(out, "_parts.parquet")),
+        crates.context_json,
+    )
+    documents.join(samples, "run_id", "inner").write.mode("overwrite").parquet(os.path.join(out, "documents.parquet"))
     docs = spark.read.parquet(os.path.join(out, "documents.parquet"))
 
     dangling = docs.where(F.size("dangling_parts") > 0).select(

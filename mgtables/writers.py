@@ -15,6 +15,7 @@ from __future__ import annotations
 import bz2
 import hashlib
 import os
+import sys
 import shutil
 import tarfile
 import uuid
@@ -22,9 +23,14 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions of this module run inside Spark tasks. They are shipped with each
+# task by value, so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECEIPT_SCHEMA = "source string, target string, bytes bigint, md5 string, error string"
 BLOCK = 1 << 20
 
@@ -167,7 +173,7 @@ def unpack_archives(plan: DataFrame) -> DataFrame:
             "members"
         )
     )
-    spread = per_archive.repartition(plan.sparkSession.sparkContext.defaultParallelism * 4)
+    spread = per_archive.repartition(plan.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(_unpack, RECEIPT_SCHEMA)
 
 
@@ -200,7 +206,7 @@ def merge_chunks(plan: DataFrame) -> DataFrame:
     gzip members concatenate into a valid gzip file, so numbered chunks of a table
     become one table. One task writes one target; a chunk list is bounded by one run.
     """
-    spread = plan.select("target", "parts").repartition(plan.sparkSession.sparkContext.defaultParallelism * 4)
+    spread = plan.select("target", "parts").repartition(plan.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(_merge, RECEIPT_SCHEMA)
 
 
@@ -221,7 +227,7 @@ def _copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def copy_files(plan: DataFrame) -> DataFrame:
     """Copy each ``source`` file unchanged to ``target``, spread over tasks."""
-    spread = plan.select("source", "target").repartition(plan.sparkSession.sparkContext.defaultParallelism * 4)
+    spread = plan.select("source", "target").repartition(plan.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(_copy, RECEIPT_SCHEMA)
 
 
@@ -247,8 +253,7 @@ def write_text_files(docs: DataFrame) -> DataFrame:
     For documents whose file name matters (a crate's ``ro-crate-metadata.json``),
     where Spark's own writers would choose part-file names.
     """
-    spread = docs.select("target", "text").repartition(docs.sparkSession.sparkContext.defaultParallelism * 4)
-    return spread.mapInPandas(_texts, RECEIPT_SCHEMA)
+    return docs.select("target", "text").mapInPandas(_texts, RECEIPT_SCHEMA)
 
 
 def _compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -269,5 +274,5 @@ def compress_files(plan: DataFrame) -> DataFrame:
     For run trees unpacked elsewhere; the source stays where it is (a retention plan
     decides what is removed later).
     """
-    spread = plan.select("source", "target").repartition(plan.sparkSession.sparkContext.defaultParallelism * 4)
+    spread = plan.select("source", "target").repartition(plan.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(_compress, RECEIPT_SCHEMA)
