@@ -269,6 +269,34 @@ def malformed_summary_lines(summary_lines: DataFrame) -> DataFrame:
     return functional_quarantine(_parse_functional(with_layout))
 
 
+def sample_totals(taxonomy: DataFrame, functional: DataFrame) -> DataFrame:
+    """Per sample and kind: rows, total abundance and distinct features of the combined tables.
+
+    ``taxonomy`` and ``functional`` are parsed lines carrying ``ref_code`` and ``kind``;
+    only good lines count. A taxonomy feature is its taxon id, a functional one its
+    first identifier (GO id, InterPro accession, KEGG or Pfam entry). The distinct
+    count is planned as two aggregations, the first keyed by the feature as well, so
+    a sample holding a large share of all rows is still spread over many tasks.
+    """
+    feature_pos = None
+    for kind, (order, names) in FUNCTIONAL_LAYOUTS.items():
+        pos = F.lit(order.index(names[0]) + 1)
+        cond = F.col("kind") == kind
+        feature_pos = F.when(cond, pos) if feature_pos is None else feature_pos.when(cond, pos)
+    tax = taxonomy.where(F.col("reason").isNull()).select(
+        "ref_code", "kind", F.col("ncbi_tax_id").cast("string").alias("feature"), F.col("abundance").cast("double").alias("abundance")
+    )
+    fun = functional.where(F.col("reason").isNull()).select(
+        "ref_code", "kind", F.try_element_at(F.col("_fields"), feature_pos).alias("feature"),
+        F.col("abundance").cast("double").alias("abundance"),
+    )
+    return tax.unionByName(fun).groupBy("ref_code", "kind").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("abundance").alias("total_abundance"),
+        F.count_distinct("feature").alias("n_features"),
+    )
+
+
 def is_taxonomy(kind: str) -> bool:
     return kind in TAXONOMY_KINDS
 

@@ -193,6 +193,13 @@ def rows_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample and kind: rows, total abundance and distinct features, a first quality check of each sample."""
+    inp = Inputs(spark, data_dir)
+    tax, fun = _all_kinds_parsed(inp, _resolution(inp))
+    return summaries.sample_totals(tax, fun)
+
+
 # ------------------------------------------------------- lines and headers ---
 
 

@@ -45,6 +45,23 @@ def _functional(kind: str) -> str:
     )
 
 
+def _sample_totals(tables: dict[str, str]) -> str:
+    """Rows, total abundance and distinct features per sample and kind, over the seven combined tables."""
+    parts = []
+    for kind in TAXONOMY_KINDS:
+        parts.append(f"SELECT ref_code, '{kind}' AS kind, CAST(ncbi_tax_id AS VARCHAR) AS feature, "
+                     f"CAST(abundance AS DOUBLE) AS abundance FROM ({tables[f'combined_{kind.lower()}']})")
+    for kind in FUNCTIONAL_KINDS:
+        first = [f for f in FUNCTIONAL_FIELDS[kind] if f != "count"][0]
+        parts.append(f"SELECT ref_code, '{kind}' AS kind, {first} AS feature, "
+                     f"CAST(abundance AS DOUBLE) AS abundance FROM ({tables[f'combined_{kind}']})")
+    union = "\nUNION ALL\n".join(parts)
+    return (
+        f"SELECT ref_code, kind, count(*) AS n_rows, sum(abundance) AS total_abundance, "
+        f"count(DISTINCT feature) AS n_features FROM ({union}) GROUP BY ref_code, kind"
+    )
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     out = {}
@@ -57,4 +74,5 @@ def oracle_queries() -> dict[str, str]:
         out[f"combined_{kind.lower()}"] = expand(_read("combined_taxonomy.sql")).replace("{kind}", kind)
     for kind in FUNCTIONAL_KINDS:
         out[f"combined_{kind}"] = _functional(kind)
+    out["sample_totals"] = _sample_totals(out)
     return out
