@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, upper_bound: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The lookup side (for example the chosen summary files) is counted first, which is
-    cheap; the large side then streams through a hash join without a shuffle. Beyond
-    the bound the planner falls back to a shuffled join, where adaptive execution
-    still splits skewed partitions.
+    ``upper_bound`` is a row bound the caller has proven from its inputs (for
+    example, at most one chosen file per sheet row and kind); when it is within
+    ``max_rows`` no rows need counting. Otherwise the lookup side is counted first,
+    which is cheap next to the large side that then streams through a hash join
+    without a shuffle. Beyond the bound the planner falls back to a shuffled join,
+    where adaptive execution still splits skewed partitions.
     """
+    if df.isStreaming:
+        return df
+    if upper_bound is not None and upper_bound <= max_rows:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -141,12 +141,13 @@ def _parse_taxonomy(data: DataFrame) -> DataFrame:
     )
 
 
-def parsed_taxonomy(taxonomy_lines: DataFrame, files: DataFrame) -> DataFrame:
+def parsed_taxonomy(taxonomy_lines: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:
     """Data lines of the chosen taxonomy files, parsed, with ``reason`` null for good lines.
 
-    ``files`` has ``path`` and any columns to carry (``ref_code``, ``sample_ord``).
+    ``files`` has ``path`` and any columns to carry (``ref_code``, ``sample_ord``);
+    ``max_files`` is a proven upper bound on its rows, when the caller has one.
     """
-    bound = bounded_broadcast(_headers_of(taxonomy_lines, files))
+    bound = bounded_broadcast(_headers_of(taxonomy_lines, files), upper_bound=max_files)
     data = spread_thin_scan(
         taxonomy_lines.where((F.col("line_no") > HEADER_LINE) & (F.col("text") != "")).select(
             "line_id", "path", "line_no", "text"
@@ -228,19 +229,22 @@ def _parse_functional(lines: DataFrame, kind: str | None = None) -> DataFrame:
     return lines.select("*", fields.alias("_fields"), reason.alias("reason"), count.alias("abundance"))
 
 
-def parsed_functional(summary_lines: DataFrame, files: DataFrame, kind: str | None = None) -> DataFrame:
+def parsed_functional(
+    summary_lines: DataFrame, files: DataFrame, kind: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Non-empty lines of the chosen files, parsed.
 
     ``files`` carries a ``kind`` column (one scan then serves every functional kind)
-    or ``kind`` names the kind of all of them. The layout columns travel with the
+    or ``kind`` names the kind of all of them; ``max_files`` is a proven upper bound
+    on its rows, when the caller has one. The layout columns travel with the
     broadcast file list, so the parse runs in the tasks that ``spread_thin_scan``
     feeds rather than in the scan's own tasks.
     """
     lines = spread_thin_scan(summary_lines.where(F.col("text") != "").select("line_id", "path", "line_no", "text"))
     if "kind" not in files.columns:
-        return _parse_functional(lines.join(bounded_broadcast(files), "path", "inner"), kind=kind)
+        return _parse_functional(lines.join(bounded_broadcast(files, upper_bound=max_files), "path", "inner"), kind=kind)
     with_layout = files.join(F.broadcast(layout_table(files.sparkSession)), "kind", "left")
-    return _parse_functional(lines.join(bounded_broadcast(with_layout), "path", "inner"))
+    return _parse_functional(lines.join(bounded_broadcast(with_layout, upper_bound=max_files), "path", "inner"))
 
 
 def combined_functional(parsed: DataFrame, kind: str) -> DataFrame:

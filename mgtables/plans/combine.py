@@ -104,11 +104,18 @@ def shadowed_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- combined tables ---
 
 
+def _file_bound(inp: Inputs, n_kinds: int) -> int:
+    """Upper bound on chosen files: each sample key comes from its own run-sheet row,
+    and a key has at most one file per kind. Parquet counts rows from file metadata."""
+    return n_kinds * inp.run_info.count()
+
+
 def _parsed(inp: Inputs, kind: str, ordered: bool = False) -> DataFrame:
     files = summaries.chosen_files(_resolution(inp, ordered), kind)
+    bound = _file_bound(inp, 1)
     if kind in TAXONOMY_KINDS:
-        return summaries.parsed_taxonomy(inp.taxonomy_lines, files)
-    return summaries.parsed_functional(inp.summary_lines, files, kind)
+        return summaries.parsed_taxonomy(inp.taxonomy_lines, files, max_files=bound)
+    return summaries.parsed_functional(inp.summary_lines, files, kind, max_files=bound)
 
 
 def combined_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -174,8 +181,13 @@ def _all_kinds_parsed(inp: Inputs, resolution: DataFrame) -> tuple[DataFrame, Da
     found = resolution.where(F.col("found")).select(
         F.concat(F.col("root"), F.lit("/"), F.col("rel_path")).alias("path"), "ref_code", "sample_ord", "kind"
     )
-    tax = summaries.parsed_taxonomy(inp.taxonomy_lines, found.where(F.col("kind").isin(*TAXONOMY_KINDS)))
-    fun = summaries.parsed_functional(inp.summary_lines, found.where(F.col("kind").isin(*FUNCTIONAL_KINDS)))
+    tax = summaries.parsed_taxonomy(
+        inp.taxonomy_lines, found.where(F.col("kind").isin(*TAXONOMY_KINDS)), max_files=_file_bound(inp, len(TAXONOMY_KINDS))
+    )
+    fun = summaries.parsed_functional(
+        inp.summary_lines, found.where(F.col("kind").isin(*FUNCTIONAL_KINDS)),
+        max_files=_file_bound(inp, len(FUNCTIONAL_KINDS)),
+    )
     return tax, fun
 
 
