@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Run ``df`` once, store it in a fresh folder under the shared checkpoint folder, and read it back.
+
+    Later steps read the stored rows instead of running the plan again, and the
+    lineage is cut there; a step that writes files therefore runs exactly once.
+    """
+    path = fresh_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
