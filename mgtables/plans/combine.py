@@ -10,6 +10,7 @@ Every function here takes a session and the folder holding the input tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from .. import FUNCTIONAL_KINDS, KINDS, TAXONOMY_KINDS
 from ..operators import inventory, samples, summaries
 from ..session import fresh_output_dir
 from ..sinks import write_csv, write_parquet
-from ..sources.tables import Inputs
+from ..sources.tables import Inputs, Tables
 
 # Number of sample keys the sheets are expected to give (the size of the delivery).
 DEFAULT_EXPECTED_KEYS = 181
@@ -240,14 +241,18 @@ def malformed_taxonomy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_combine(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Tables,
     output_dir: str | None = None,
     stem: str = DEFAULT_STEM,
     expected_keys: int = DEFAULT_EXPECTED_KEYS,
     ordered: bool = False,
+    roots: Sequence[str] = inventory.DEFAULT_TABLE_ROOTS,
 ) -> DataFrame:
     """Run the whole combine job and return its per-kind report.
 
+    ``data_dir`` is a folder of staged input tables or a ``Tables`` of DataFrames
+    (see ``run_combine_on_storage``); ``roots`` are the table roots in search order.
+
     With ``ordered`` the rows of each table are written grouped by sample in sheet
     order, then in line order within the file (a sort per table); by default they are
     written in whatever order the scan gives, which needs no sort.
@@ -264,14 +269,14 @@ def run_combine(
     everything after it; the parsed lines of each family are staged once,
     partitioned by kind, so each input line table is scanned once.
     """
-    inp = Inputs(spark, data_dir)
+    inp = data_dir if isinstance(data_dir, Tables) else Inputs(spark, data_dir)
     out = output_dir or fresh_output_dir(spark, "combine")
     reports = os.path.join(out, "reports")
     staging = os.path.join(out, "_staging")
 
     deliverable = samples.deliverable_samples(inp.run_info, inp.tracker)
     keys = samples.sample_keys(deliverable, ordered=ordered)
-    resolution = inventory.table_file_resolution(keys, inp.tree_files)
+    resolution = inventory.table_file_resolution(keys, inp.tree_files, roots)
     resolution.write.mode("overwrite").parquet(os.path.join(reports, "table_files.parquet"))
     resolution = spark.read.parquet(os.path.join(reports, "table_files.parquet"))
 
@@ -349,6 +354,50 @@ def _combine_issues(deliverable: DataFrame, keys: DataFrame, expected: int) -> D
     return count.unionByName(lost)
 
 
+def run_combine_on_storage(
+    spark: SparkSession,
+    run_info_sheets: dict[int, str],
+    tracker_sheet: str,
+    roots: Sequence[str],
+    output_dir: str | None = None,
+    stem: str = DEFAULT_STEM,
+    expected_keys: int = DEFAULT_EXPECTED_KEYS,
+    ordered: bool = False,
+) -> DataFrame:
+    """Run the combine job on raw inputs: CSV sheets and folders of per-sample summary files.
+
+    ``run_info_sheets`` maps a batch number to its run-information sheet;
+    ``tracker_sheet`` is the sample tracker (its first column, an index, is dropped);
+    ``roots`` are the table roots in search order, each holding
+    ``<source_mat_id>-tables/`` folders. The roots are listed with Spark tasks and
+    the summary files read with a glob per root and family, so no file list passes
+    through the driver. Returns the per-kind report of ``run_combine``.
+    """
+    from ..sources.files import read_batch_sheets, read_sheet, read_text_lines
+    from ..sources.storage import list_tree
+
+    roots = [r.rstrip("/") for r in roots]
+    listing = list_tree(spark, roots)
+    files = listing.where(~F.col("is_dir") & F.col("rel_path").rlike(r"^[^/]+-tables/[^/]+$"))
+
+    def lines_of(pattern: str, name_regex: str) -> DataFrame:
+        present = files.where(F.col("name").rlike(name_regex)).select("root").distinct().collect()
+        globs = [f"{r.root}/*-tables/{pattern}" for r in present]
+        if not globs:
+            return spark.createDataFrame([], "line_id bigint, path string, line_no bigint, text string")
+        return read_text_lines(spark, globs)
+
+    tables = Tables(
+        spark,
+        run_info=read_batch_sheets(spark, run_info_sheets),
+        tracker=read_sheet(spark, tracker_sheet, drop_index=True),
+        tree_files=listing,
+        taxonomy_lines=lines_of("*.merged_*.fasta.mseq.tsv", r"\.merged_[^.]+\.fasta\.mseq\.tsv$"),
+        summary_lines=lines_of("*.merged.summary.*", r"\.merged\.summary\.[^.]+$"),
+    )
+    return run_combine(spark, tables, output_dir, stem, expected_keys, ordered, roots)
+
+
 def combine_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole combine job with default parameters; returns the per-kind report."""
     report = run_combine(spark, data_dir)

@@ -50,10 +50,11 @@ def read_archive_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
-    """Text files as ``(path, line_no, text)`` with 1-based line numbers.
+    """Text files as ``(line_id, path, line_no, text)`` with 1-based line numbers.
 
     Each file is read whole by one task and split into lines, which keeps exact
-    line numbers; per-sample summary files are small enough for that.
+    line numbers; per-sample summary files are small enough for that. ``line_id``
+    is a hash of path and line number, stable across runs.
     """
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
@@ -62,7 +63,9 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     return files.select(
         F.url_decode(F.regexp_replace("path", r"^file:", "")).alias("path"),
         F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text"),
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "text")
+    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "text").select(
+        F.xxhash64("path", "line_no").alias("line_id"), "path", "line_no", "text"
+    )
 
 
 def union_batches(sheets: dict[int, DataFrame]) -> DataFrame:

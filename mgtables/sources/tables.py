@@ -35,3 +35,25 @@ class Inputs:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+class Tables:
+    """Input tables given as DataFrames by name, with the same access as ``Inputs``.
+
+    Used when the inputs are read from raw files or live storage rather than staged
+    as Parquet tables.
+    """
+
+    def __init__(self, spark: SparkSession, **tables: DataFrame):
+        self.spark = spark
+        self._tables = dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raise KeyError(f"no input table named {name}")
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.table(name)
