@@ -20,7 +20,7 @@ from ..operators import crates as K
 from ..operators import runs as R
 from ..operators import completeness as C
 from ..session import fresh_output_dir
-from ..sources.tables import Inputs
+from ..sources.tables import Inputs, Tables
 from ..writers import write_text_files
 from .package import Packaging, issues, memoized
 
@@ -73,7 +73,7 @@ def run_context(p: Packaging, today: _dt.date | str | None = None, override: boo
 class Crates:
     """The pieces of the crate documents for one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, template: str | None = None, today=None, override: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str | Tables, template: str | None = None, today=None, override: bool = False):
         self.spark = spark
         self.p = Packaging(spark, data_dir)
         self.context_json, self.nodes = K.template_nodes(template or default_template())
@@ -160,7 +160,7 @@ def attach_download_links(spark: SparkSession, data_dir: str, base: str = DEFAUL
 
 
 def run_build_crates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, with_sequences: bool = True,
+    spark: SparkSession, data_dir: str | Tables, output_dir: str | None = None, with_sequences: bool = True,
     template: str | None = None, today=None, override: bool = False,
 ) -> DataFrame:
     """Run the packaging job and return one summary row per configured run.
@@ -224,6 +224,50 @@ def run_build_crates(
     )
 
 
+def run_build_crates_on_storage(
+    spark: SparkSession,
+    run_settings: DataFrame,
+    prepared_root: str,
+    run_info_sheets: dict[int, str],
+    logsheet: str,
+    run_track_sheets: dict[str, str],
+    accession_sheets: dict[int, str],
+    file_reports: str,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Run the packaging job on live storage and raw sheets.
+
+    ``run_settings`` has ``run_id, run_parameter, date_published, missing_files``
+    (one row per configured run); ``prepared_root`` holds the unpacked run folders,
+    listed with Spark tasks. Sheets are headed CSV files: run information and
+    accessions one per batch, the sampling log, and the run-track sheets by name
+    (``filters``, ``sediments``); ``file_reports`` is a folder of
+    ``<accession>.json`` reports. ``options`` go to ``run_build_crates``.
+    """
+    from ..operators.completeness import PREPARED_ROOT
+    from ..sources.files import read_batch_sheets, read_file_reports, read_sheet
+    from ..sources.storage import list_tree
+
+    track = None
+    for name, path in sorted(run_track_sheets.items()):
+        sheet = read_sheet(spark, path).withColumn("sheet", F.lit(name))
+        track = sheet if track is None else track.unionByName(sheet, allowMissingColumns=True)
+    # The operators know the prepared runs' root by its label, whatever its path.
+    listing = list_tree(spark, [prepared_root]).withColumn("root", F.lit(PREPARED_ROOT))
+    tables = Tables(
+        spark,
+        run_settings=run_settings,
+        run_info=read_batch_sheets(spark, run_info_sheets),
+        logsheet=read_sheet(spark, logsheet),
+        run_track=track,
+        accessions=read_batch_sheets(spark, accession_sheets),
+        file_reports=read_file_reports(spark, file_reports),
+        tree_files=listing,
+    )
+    return run_build_crates(spark, tables, output_dir, **options)
+
+
 def build_crates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole packaging job with default parameters; returns one row per configured run."""
     return run_build_crates(spark, data_dir)

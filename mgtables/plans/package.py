@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import completeness as C
 from ..operators import runs as R
-from ..sources.tables import Inputs
+from ..sources.tables import Inputs, Tables
 
 
 def memoized(method):
@@ -29,9 +29,9 @@ def memoized(method):
 class Packaging:
     """Shared building blocks of the packaging queries over one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Tables):
         self.spark = spark
-        self.inp = Inputs(spark, data_dir)
+        self.inp = data_dir if isinstance(data_dir, Tables) else Inputs(spark, data_dir)
         self._memo = {}
         self._tables = {}
 
