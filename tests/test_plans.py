@@ -1,7 +1,5 @@
 """Shape of the physical plans: no Python on lines, no shuffle of lines by sample, bounded broadcasts."""
 
-import os
-
 import pytest
 
 from mgtables.operators.joins import bounded_broadcast, spread_thin_scan
