@@ -106,6 +106,18 @@ class Crates:
     def parts(self) -> DataFrame:
         return K.collect_parts(self.generated(), self.rendered())
 
+    def store(self, folder: str) -> "Crates":
+        """Store the rendered template and the generated nodes once under ``folder``.
+
+        Node order, part lists and documents then read the stored rows, so the
+        enrichment joins behind them run once per job.
+        """
+        for name in ("rendered", "generated"):
+            path = os.path.join(folder, f"_{name}.parquet")
+            getattr(self, name)().write.mode("overwrite").parquet(path)
+            self._memo[(name, ())] = self.spark.read.parquet(path)
+        return self
+
     @memoized
     def documents(self) -> DataFrame:
         return K.crate_documents(self.ordered(), self.parts(), self.context_json)
@@ -176,6 +188,7 @@ def run_build_crates(
     samples = p.resolved().select("run_id", "source_mat_id")
     # The graph's nodes and part lists feed both the documents and their checks;
     # they are stored once, so the plan behind them runs once.
+    crates.store(out)
     crates.ordered().write.mode("overwrite").parquet(os.path.join(out, "_nodes.parquet"))
     crates.parts().write.mode("overwrite").parquet(os.path.join(out, "_parts.parquet"))
     documents = K.crate_documents(
