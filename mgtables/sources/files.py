@@ -44,9 +44,13 @@ def read_sheet(spark: SparkSession, paths, drop_index: bool = False, batch_numbe
 
 
 def read_archive_list(spark: SparkSession, path: str) -> DataFrame:
-    """The headerless archive list as ``(line_no, line)``, one row per line, empty ones kept."""
+    """The headerless archive list as ``(line_no, line)``, one row per line, empty ones kept.
+
+    Lines may end with ``\\n`` or ``\\r\\n``; the line end is never part of a name.
+    """
     lines = spark.read.text(path, wholetext=True)
-    return lines.select(F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("line_no", "line"))
+    body = F.regexp_replace("value", r"\r?\n$", "")
+    return lines.select(F.posexplode(F.split(body, r"\r?\n")).alias("line_no", "line"))
 
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:

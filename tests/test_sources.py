@@ -47,3 +47,6 @@ def test_text_lines_and_archive_list(spark, tmp_path):
     (tmp_path / "list.csv").write_text("X.zip\n\nY.tar.bz2,extra\n")
     listed = sorted((r.line_no, r.line) for r in read_archive_list(spark, str(tmp_path / "list.csv")).collect())
     assert listed == [(0, "X.zip"), (1, ""), (2, "Y.tar.bz2,extra")]
+    (tmp_path / "crlf.csv").write_bytes(b"X.zip\r\nY.tar.bz2\r\n")
+    listed = sorted((r.line_no, r.line) for r in read_archive_list(spark, str(tmp_path / "crlf.csv")).collect())
+    assert listed == [(0, "X.zip"), (1, "Y.tar.bz2")]
