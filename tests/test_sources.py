@@ -44,6 +44,9 @@ def test_text_lines_and_archive_list(spark, tmp_path):
     (tmp_path / "a b.txt").write_text("first\n\nthird\n")
     got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.text) for r in read_text_lines(spark, str(tmp_path / "a b.txt")).collect())
     assert got == [("a b.txt", 1, "first"), ("a b.txt", 2, ""), ("a b.txt", 3, "third")]
+    (tmp_path / "crlf.txt").write_bytes(b"one\r\ntwo\r\n")
+    got = sorted((r.line_no, r.text) for r in read_text_lines(spark, str(tmp_path / "crlf.txt")).collect())
+    assert got == [(1, "one"), (2, "two")]
     (tmp_path / "list.csv").write_text("X.zip\n\nY.tar.bz2,extra\n")
     listed = sorted((r.line_no, r.line) for r in read_archive_list(spark, str(tmp_path / "list.csv")).collect())
     assert listed == [(0, "X.zip"), (1, ""), (2, "Y.tar.bz2,extra")]
