@@ -53,3 +53,31 @@ def test_text_lines_and_archive_list(spark, tmp_path):
     (tmp_path / "crlf.csv").write_bytes(b"X.zip\r\nY.tar.bz2\r\n")
     listed = sorted((r.line_no, r.line) for r in read_archive_list(spark, str(tmp_path / "crlf.csv")).collect())
     assert listed == [(0, "X.zip"), (1, "Y.tar.bz2")]
+
+
+def test_run_settings_from_yaml(spark, tmp_path):
+    from mgtables.operators.runs import settings_violations
+    from mgtables.sources.settings import read_run_settings
+
+    # Made-up settings files, one per run folder.
+    files = {
+        "FC1.UDI001": '"datePublished": "None"\n"run_parameter": "run"\n"missing_files": ["krona.html", "{prefix}.x"]\n',
+        "FC1.UDI002": "datePublished: 2024-01-02\nrun_parameter: run\n",
+        "FC1.UDI003": 'datePublished: "2024-01-02"\nrun_parameter: 12\nmissing_files: [a, 3]\n',
+        "FC1.UDI004": "datePublished: [unclosed\n",
+    }
+    for run, text in files.items():
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "ro-crate.yaml").write_text(text)
+    settings = read_run_settings(spark, str(tmp_path / "*" / "ro-crate.yaml"))
+    got = {r.run_id: r for r in settings.collect()}
+    assert (got["FC1.UDI001"].run_parameter, got["FC1.UDI001"].date_published) == ("run", "None")
+    assert got["FC1.UDI001"].missing_files == ["krona.html", "{prefix}.x"]
+    # An unquoted date is read by YAML as a date, not text: it is reported, not guessed.
+    assert got["FC1.UDI002"].date_published is None and got["FC1.UDI002"].missing_files is None
+    assert got["FC1.UDI003"].run_parameter is None and got["FC1.UDI003"].missing_files == ["a", None]
+    assert got["FC1.UDI004"].error and got["FC1.UDI001"].error is None
+    violations = {r.run_id: r.violations for r in settings_violations(settings).collect()}
+    assert violations["FC1.UDI001"] == []
+    assert violations["FC1.UDI002"] == ["date_published"]
+    assert violations["FC1.UDI003"] == ["missing_files", "run_parameter"]
