@@ -239,7 +239,7 @@ def run_build_crates(
 
 def run_build_crates_on_storage(
     spark: SparkSession,
-    run_settings: DataFrame,
+    run_settings: DataFrame | str | list[str],
     prepared_root: str,
     run_info_sheets: dict[int, str],
     logsheet: str,
@@ -252,7 +252,8 @@ def run_build_crates_on_storage(
     """Run the packaging job on live storage and raw sheets.
 
     ``run_settings`` has ``run_id, run_parameter, date_published, missing_files``
-    (one row per configured run); ``prepared_root`` holds the unpacked run folders,
+    (one row per configured run), or names the runs' YAML settings files (paths or
+    globs, read with ``sources.settings.read_run_settings``); ``prepared_root`` holds the unpacked run folders,
     listed with Spark tasks. Sheets are headed CSV files: run information and
     accessions one per batch, the sampling log, and the run-track sheets by name
     (``filters``, ``sediments``); ``file_reports`` is a folder of
@@ -260,8 +261,11 @@ def run_build_crates_on_storage(
     """
     from ..operators.completeness import PREPARED_ROOT
     from ..sources.files import read_batch_sheets, read_file_reports, read_sheet
+    from ..sources.settings import read_run_settings
     from ..sources.storage import list_tree
 
+    if not isinstance(run_settings, DataFrame):
+        run_settings = read_run_settings(spark, run_settings)
     track = None
     for name, path in sorted(run_track_sheets.items()):
         sheet = read_sheet(spark, path).withColumn("sheet", F.lit(name))
