@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mgtables.llm import quality_rules
+from mgtables.llm import packing, quality_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The vocabulary that training sequences use, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of documents that people labelled as good and not toxic."""
     return _table(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
@@ -20,3 +27,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, language-model score and verdict of every document."""
     judged = quality_rules.judge(_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
     return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of every tokenised document with their place in training sequences."""
+    return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file())
