@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mgtables.llm import packing, quality_rules
+from mgtables.llm import packing, quality_rules, secret_scan, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of every tokenised document with their place in training sequences."""
     return packing.pack(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+#: Which hosts and paths are known to be wanted or not.
+URL_RULES = [
+    url_filters.Rule("allow", "org", "/"),
+    url_filters.Rule("block", "example.org", "/es/"),
+    url_filters.Rule("block", "example.org", "/en/1"),
+    url_filters.Rule("allow", "com", "/fr/"),
+    url_filters.Rule("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    judged = url_filters.judge(_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and positions of the secrets in every document."""
+    found = secret_scan.scan(_table(spark, data_dir, "documents"))
+    counts = [secret_scan.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select(
+        "row.doc_id", *counts, F.sha2(secret_scan.as_text(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.as_text(F.col("spans")).alias("spans"),
+    )
