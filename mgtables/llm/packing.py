@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +31,9 @@ END_ID = 1
 #: About so many pieces of one length are numbered in one group.
 RANK_GROUP = 20_000
 #: Words whose ids a Python worker remembers before it starts anew.
-WORD_CACHE = 500_000
+WORD_CACHE = 250_000
+#: Marks that are a token of their own after a word.
+MARKS = frozenset(".,;:!?")
 #: Documents handled at once within an Arrow batch.
 SLICE = 256
 
@@ -101,22 +105,51 @@ def best_fit_plan(counts: dict[int, int], window: int = WINDOW) -> list[tuple[in
     return plan
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """The word without a closing mark and with a small first letter, and the mark; their tokens are the word's."""
+    mark = word[-1:] if word[-1:] in MARKS and word[:-1].isalpha() else ""
+    stem = word[:-1] if mark else word
+    if stem[:1].isascii() and stem[:1].isupper() and stem.isalpha():
+        stem = stem[0].lower() + stem[1:]
+    return stem, mark
+
+
+def _is_plain(word: str) -> bool:
+    """Whether normalising and splitting leave the word as it is."""
+    return word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word))
+
+
 @functools.lru_cache(maxsize=1)
 def _word_encoder(vocabulary: str):
     from tokenizers import Tokenizer
 
-    encode, known = Tokenizer.from_str(vocabulary).encode_batch_fast, {}
+    tokenizer, known = Tokenizer.from_str(vocabulary), {}
+    encode, model = tokenizer.encode_batch_fast, tokenizer.model
+    # The byte-level alphabet: bytes that print stand for themselves, the others for the code points from 256 on.
+    prints = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    letters = dict(zip((b for b in range(256) if b not in prints), range(256, 512)))
+
+    def learn(words: set[str]) -> None:
+        odd = []
+        for word in words.difference(known):
+            if _is_plain(word):
+                letters_of = word if word.isascii() else word.encode().decode("latin-1").translate(letters)
+                known[word] = array("I", [t.id for t in model.tokenize(letters_of)]).tobytes()
+            else:
+                odd.append(word)
+        for word, e in zip(odd, encode(odd, add_special_tokens=False)):
+            known[word] = array("I", e.ids).tobytes()
 
     def ids_of(texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text. Words apart by a space or line end never share a token."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(known) > WORD_CACHE:
             known.clear()
-        new = list({w for ws in split for w in ws if w not in known})
-        for w, e in zip(new, encode(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
+        forms = {w: _stem(w) for w in set().union(*split).difference(known)}
+        learn({"", *MARKS, *(stem for stem, _ in forms.values())})
+        known.update({w: known[stem] + known[mark] for w, (stem, mark) in forms.items()})
         for ws in split:
-            yield b"".join([known[w] for w in ws])
+            yield b"".join(map(known.__getitem__, ws))
 
     return ids_of
 
