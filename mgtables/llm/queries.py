@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mgtables.llm import packing, quality_rules, secret_scan, url_filters
+from mgtables.llm import decontamination, packing, quality_rules, secret_scan, simhash_dedup, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", *counts, F.sha2(secret_scan.as_text(F.col("base")), 256).alias("base_sha256"),
         secret_scan.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of every document."""
+    grouped = simhash_dedup.groups(_table(spark, data_dir, "documents"))
+    # Two's complement digits: a negative fingerprint prints as its unsigned value.
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontamination.find(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
