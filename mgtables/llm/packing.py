@@ -31,7 +31,7 @@ END_ID = 1
 #: About so many pieces of one length are numbered in one group.
 RANK_GROUP = 20_000
 #: Words whose ids a Python worker remembers before it starts anew.
-WORD_CACHE = 250_000
+WORD_CACHE = 350_000
 #: Marks that are a token of their own after a word.
 MARKS = frozenset(".,;:!?")
 #: Documents handled at once within an Arrow batch.
