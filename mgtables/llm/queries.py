@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mgtables.llm import decontamination, packing, quality_rules, secret_scan, simhash_dedup, url_filters
+from mgtables.llm import decontamination, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontamination.find(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of any document, with the line that stays."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.find_notices(_table(spark, data_dir, "documents"))
