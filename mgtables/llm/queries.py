@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mgtables.llm import decontamination, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, url_filters
+from mgtables.llm import decontamination, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, substring_dedup, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.find_notices(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat an earlier one, with the documents that keep it."""
+    return substring_dedup.repeated_passages(_table(spark, data_dir, "documents"))
