@@ -55,7 +55,7 @@ _MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 63, BANDS, "uint64") *
 def _shingles(words: np.ndarray) -> np.ndarray:
     """Hash of every run of five word hashes."""
     n = max(len(words) - SHINGLE_WORDS + 1, 0)
-    total = np.zeros(n, "uint64")
+    total = np.full(n, _BASE)  # not zero: the gap between texts would always hold the smallest hash
     for k in range(SHINGLE_WORDS if n else 0):
         total = (total ^ words[k : k + n]) * _BASE
         total ^= total >> np.uint64(29)
@@ -111,15 +111,21 @@ class Templates:
         gap = np.zeros(SHINGLE_WORDS, "uint64")
         words = np.concatenate([x for p in parts for x in (p, gap)] or [gap])
         ends = np.cumsum([len(p) + len(gap) for p in parts])
-        shingles, seen = _shingles(words), set()
+        shingles, best = _shingles(words), {}
         for first, end, t in self.candidates(shingles):
             inside = np.flatnonzero(np.isin(shingles[first:end], self.sets[t]))
             contained = len(np.unique(shingles[first:end][inside])) / len(self.sets[t])
             if contained < LEAST_CONTAINMENT:
                 continue
             start, stop = first + int(inside[0]), first + int(inside[-1]) + SHINGLE_WORDS
-            if (start, t) not in seen:
-                seen.add((start, t))
+            found = best.setdefault(t, [])
+            if found and start < found[-1][1]:  # two windows hold parts of one notice: the fuller match counts
+                if contained > found[-1][2]:
+                    found[-1] = (start, stop, contained)
+            else:
+                found.append((start, stop, contained))
+        for t, found in best.items():
+            for start, stop, contained in found:
                 n = int(np.searchsorted(ends, start, side="right"))
                 yield n, self.names[t], start - int(ends[n]) + len(parts[n]) + len(gap), stop - start, contained
 

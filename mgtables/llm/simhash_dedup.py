@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mgtables.llm.clusters import components
+from mgtables.llm.columns import packed
 from mgtables.session import materialise
 
 SHINGLE_WORDS = 3
@@ -110,10 +111,16 @@ def _shared_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
     return around.join(least, "middle").where("fp > a").select("a", F.col("fp").alias("b")).distinct()
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """Each document as a struct with its id and text; exploding makes the text a plain column, as Python UDFs need."""
+    return packed(docs, d=docs["doc_id"], t=F.explode(F.array(docs["text"])))
+
+
 def groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fp and component_id (smallest doc_id of the group) of every document."""
     spark = docs.sparkSession
-    rows = materialise(spark, docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
+    rows = _plain(docs).select(F.col("d").alias("doc_id"), fingerprint(F.col("t"), shingle_words).alias("fp"))
+    rows = materialise(spark, rows, "fingerprints")
     classes = materialise(spark, rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
     roots = components(near_pairs(classes.select("fp"), max_bits))
     rooted = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
@@ -124,7 +131,7 @@ def groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int =
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, the one with the smallest id, with the columns it came with."""
     chosen = groups(docs, shingle_words, max_bits).groupBy("component_id").agg(F.min(F.struct("doc_id", "fp")).alias("k"))
-    packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["doc_id"].alias("d"), fingerprint(docs["text"], shingle_words).alias("f"))
-    kept = packed.join(chosen, packed["f"].eqNullSafe(chosen["k.fp"]) & packed["d"].eqNullSafe(chosen["k.doc_id"]))
+    rows = _plain(docs).select("row", "d", fingerprint(F.col("t"), shingle_words).alias("f"))
+    kept = rows.join(chosen, rows["f"].eqNullSafe(chosen["k.fp"]) & rows["d"].eqNullSafe(chosen["k.doc_id"]))
     first = F.row_number().over(Window.partitionBy("f", "d").orderBy("f"))
     return kept.withColumn("copy", first).where("copy = 1").select("row.*")
