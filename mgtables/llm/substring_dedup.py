@@ -143,9 +143,10 @@ def similar_paragraphs(docs: DataFrame, found: DataFrame, settings: PassageSetti
     """Links between the hashes of different paragraphs that are similar enough: columns a and b."""
     spark = docs.sparkSession
     classes = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"))
+    # Sizes and members read the same shuffle, as both use all of its columns.
     keyed = classes.select("hash", "n", F.explode("bands").alias("key")).repartition("key")
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("n", "hash")).alias("top")).where("members > 1")
-    shared = materialise(spark, keyed.select("key", "hash").join(sizes, "key").select("key", "hash", "members", F.col("top.hash").alias("top")), "shared-bands")
+    shared = materialise(spark, keyed.join(sizes, "key").select("key", "hash", "n", "members", F.col("top.hash").alias("top")), "shared-bands")
     few = shared.where(F.col("members") <= settings.paired_band)
     pairs = few.select("key", F.col("hash").alias("a")).join(few.select("key", F.col("hash").alias("b")), "key").where("a < b").select("a", "b")
     stars = shared.where(F.col("members") > settings.paired_band).where("hash <> top").select(F.least("hash", "top").alias("a"), F.greatest("hash", "top").alias("b"))
