@@ -15,6 +15,7 @@ are treated alike. Null ids come first in the order. Distinct lines are told apa
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from mgtables.operators.joins import bounded_broadcast
 from mgtables.session import materialise
 
 
+#: Letters that are counted together when candidates are compared; eight groups at most.
+LETTER_GROUPS = ("ae", "io", "nu", "rt", "sd", "hl", "cmg", "pbwyfk")
+
+
 @dataclass(frozen=True)
 class LineSettings:
     max_edits: int = 2
@@ -96,43 +101,65 @@ def edit_distance(a: Column, b: Column, band: int) -> Column:
     return let(F.split(a, ""), lambda x: let(F.split(b, ""), lambda y: run(x, y)))
 
 
-def near_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Pairs of hashes of distinct lines within ``max_edits`` edits: columns a and b."""
+def letter_counts(line: Column) -> Column:
+    """How often each group of letters occurs in a line, a byte for each group."""
+    counts = [F.least(F.length(F.regexp_replace(line, f"[^{group}]+", "")), F.lit(255)).cast("long") for group in LETTER_GROUPS]
+    return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * i) for i, n in enumerate(counts)])
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """Sum of the differences of two lines' letter counts; an edit changes it by two at most."""
+    part = lambda x, i: F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
+    return reduce(Column.__add__, [F.abs(part(a, i) - part(b, i)) for i in range(len(LETTER_GROUPS))])
+
+
+def distinct_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """Hash, first place and number of each distinct line, with the keys it is indexed by and those it looks up.
+
+    The index keys come first; they also look up lines of the same length with a segment in the same place. Copies of a
+    line are merged within tasks before the shuffle, so a very common line is no more work than a rare one.
+    """
     k = settings.max_edits
     size = F.length("line")
-    own = [F.struct(F.lit(True).alias("own"), _segment(F.col("line"), size, i, k).alias("key")) for i in range(k + 1)]
-    looked_up = [
-        F.struct(F.lit(False).alias("own"), _segment(F.col("line"), size - shorter, i, k, shift).alias("key"))
-        for shorter, i, shift in _probes(k)
-    ]
-    lines = _lines(docs, settings)
-    keys = lines.select("line_hash", F.explode(F.array(*own, *looked_up)).alias("k")).select("line_hash", "k.*").distinct()
-    keys = materialise(docs.sparkSession, keys, "segment-keys")
+    own = [_segment(F.col("line"), size, i, k) for i in range(k + 1)]
+    others = [_segment(F.col("line"), size - shorter, i, k, shift) for shorter, i, shift in _probes(k) if shorter or shift]
+    lines = _lines(docs, settings).select("line_hash", F.struct("doc_id", "line_no").alias("at"), F.array(*own, *others).alias("keys"), letter_counts(F.col("line")).alias("letters"))
+    return lines.groupBy("line_hash").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.first("keys").alias("keys"), F.first("letters").alias("letters")
+    )
+
+
+def near_lines(docs: DataFrame, distinct: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """Pairs of hashes of distinct lines within ``max_edits`` edits: columns a and b."""
+    # Dealt out by key once; both sides of the join read the same shuffle. Copies of a text with other words in them
+    # share many segments; their letters tell them apart within the join.
+    keys = distinct.select("line_hash", "letters", F.posexplode("keys").alias("i", "key")).repartition("key")
     found = (
-        keys.where("own").select("key", F.col("line_hash").alias("x"))
-        .join(keys.where("not own").select("key", F.col("line_hash").alias("y")), "key").where("x <> y")
+        keys.where(F.col("i") <= settings.max_edits).select("key", F.col("line_hash").alias("x"), F.col("letters").alias("u"))
+        .join(keys.select("key", F.col("line_hash").alias("y"), F.col("letters").alias("v")), "key")
+        .where((F.col("x") != F.col("y")) & (letters_apart(F.col("u"), F.col("v")) <= 2 * settings.max_edits))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     )
     found = materialise(docs.sparkSession, found, "line-candidates")
     wanted = found.select(F.col("a").alias("line_hash")).union(found.select("b")).distinct()
-    texts = lines.join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    texts = _lines(docs, settings).join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
     texts = materialise(docs.sparkSession, texts, "candidate-lines")
     both = found.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.where(edit_distance(F.col("line_a"), F.col("line_b"), k) <= k).select("a", "b")
+    return both.where(edit_distance(F.col("line_a"), F.col("line_b"), settings.max_edits) <= settings.max_edits).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """Every line that goes, with the earlier line that it repeats: doc_id, line_no, kept_doc_id, kept_line_no, exact."""
-    spark = docs.sparkSession
-    places = _lines(docs, settings).select("line_hash", F.struct("doc_id", "line_no").alias("at"))
-    firsts = materialise(spark, places.groupBy("line_hash").agg(F.min("at").alias("first")), "first-lines")
-    links = near_lines(docs, settings)
-    both = links.unionAll(links.select("b", "a"))
+    distinct = materialise(docs.sparkSession, distinct_lines(docs, settings), "distinct-lines")
+    firsts = distinct.select("line_hash", "first")
+    links = near_lines(docs, distinct, settings)
+    links = materialise(docs.sparkSession, links.unionAll(links.select("b", "a")), "near-lines")
     earlier = (
-        both.join(firsts.toDF("a", "at_a"), "a").join(firsts.toDF("b", "at_b"), "b").where("at_b < at_a")
+        links.join(firsts.toDF("a", "at_a"), "a").join(firsts.toDF("b", "at_b"), "b").where("at_b < at_a")
         .groupBy("a").agg(F.min("at_b").alias("near"))
     )
-    known = firsts.join(earlier.withColumnRenamed("a", "line_hash"), "line_hash", "left")
+    known = distinct.select("line_hash", "first", "n").join(earlier.withColumnRenamed("a", "line_hash"), "line_hash", "left").where("n > 1 or near is not null")
+    places = _lines(docs, settings).select("line_hash", F.struct("doc_id", "line_no").alias("at"))
     gone = places.join(known, "line_hash").where("near is not null or at > first")
     return gone.select(
         "at.doc_id", "at.line_no", F.coalesce("near", "first").alias("kept"), F.col("near").isNull().alias("exact")
