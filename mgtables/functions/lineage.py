@@ -21,8 +21,10 @@ RANK_COLUMNS = tuple(name for _, name in RANKS)
 _RANK = "(?:" + "|".join(code for code, _ in RANKS) + ")"
 # A level is '<rank>__<name>' with exactly one '__': the name holds no ';' and no
 # two underscores in a row (every '_' but a final one is followed by another character).
-_LEVEL = _RANK + "__(?:[^;_]|_[^;_])*_?"
-LINEAGE_PATTERN = f"^{_LEVEL}(?:;{_LEVEL})*$"
+# The quantifiers are possessive: the regex engine then loops instead of recursing, so
+# names of any length are safe.
+_LEVEL = _RANK + "__(?:[^;_]++|_(?=[^;_]))*+_?+"
+LINEAGE_PATTERN = f"^{_LEVEL}(?:;{_LEVEL})*+$"
 
 
 def _c(c) -> Column:

@@ -155,13 +155,23 @@ def person_nodes(provenance: DataFrame, creators: DataFrame) -> DataFrame:
     )
 
 
+def creator_references(persons: DataFrame) -> DataFrame:
+    """What the root node's ``creator`` holds in each run: a reference to the Person node."""
+    return persons.select(
+        "run_id", F.lit(ROOT_ID).alias("node_id"), F.lit("creator").alias("kind"), "anchor", "side", "ordinal",
+        F.to_json(F.struct(F.col("node_id").alias("@id"))).alias("json"),
+    )
+
+
 def graph_nodes(rna: DataFrame, classified: DataFrame, checked: DataFrame, provenance: DataFrame, creators: DataFrame) -> DataFrame:
-    """All generated nodes: ``run_id, node_id, kind, anchor, side, ordinal, json``."""
+    """All generated nodes and creator references: ``run_id, node_id, kind, anchor, side, ordinal, json``."""
+    persons = person_nodes(provenance, creators)
     return (
         rna_nodes(rna)
         .unionByName(sequence_nodes(classified))
         .unionByName(eggnog_nodes(checked))
-        .unionByName(person_nodes(provenance, creators))
+        .unionByName(persons)
+        .unionByName(creator_references(persons))
     )
 
 
@@ -171,8 +181,11 @@ def order_nodes(rendered: DataFrame, generated: DataFrame) -> DataFrame:
     Template nodes keep their position. A generated node sorts just before or after
     its anchor node (by ``side``); several nodes at one anchor follow name order,
     except sequence files, which follow reverse name order. The person node sits at
-    a fixed position. Anchors are looked up per run with an equi-join.
+    a fixed position, and the root node names it as ``creator``. Anchors are looked up
+    per run with an equi-join.
     """
+    references = generated.where(F.col("kind") == "creator").select("run_id", "node_id", F.col("json").alias("_creator"))
+    generated = generated.where(F.col("kind") != "creator")
     anchors = rendered.select("run_id", F.col("node_id").alias("anchor"), F.col("node_pos").alias("_apos"))
     documented = rendered.where(F.col("node_pos") == 0).select("run_id")
     placed = generated.join(documented, "run_id", "inner").join(anchors, ["run_id", "anchor"], "left")
@@ -184,8 +197,9 @@ def order_nodes(rendered: DataFrame, generated: DataFrame) -> DataFrame:
                  F.when(rank < 0, F.lit("")).otherwise(F.col("ordinal")).alias("asc"),
                  F.when(rank < 0, F.col("ordinal")).otherwise(F.lit("")).alias("desc")).alias("sort_key"),
     )
-    tmpl = rendered.select(
-        "run_id", "node_id", F.lit("template").alias("kind"), "json",
+    credited = F.when(F.col("_creator").isNull(), F.col("json")).otherwise(_with_member(F.col("json"), "creator", F.col("_creator")))
+    tmpl = rendered.join(references, ["run_id", "node_id"], "left").select(
+        "run_id", "node_id", F.lit("template").alias("kind"), credited.alias("json"),
         F.struct(F.col("node_pos").alias("pos"), F.lit(0).alias("side"), F.lit(1).alias("dir"),
                  F.lit("").alias("asc"), F.lit("").alias("desc")).alias("sort_key"),
     )
@@ -220,11 +234,24 @@ def collect_parts(generated: DataFrame, rendered: DataFrame) -> DataFrame:
 
 def _with_parts(json_text: F.Column, parts: F.Column) -> F.Column:
     """Node JSON with its ``hasPart`` replaced by ``parts`` (added when absent)."""
-    rendered = F.to_json(F.transform(parts, lambda x: F.struct(x.alias("@id"))))
-    has = json_text.rlike(r'"hasPart"\s*:\s*\[')
-    replaced = F.regexp_replace(json_text, r'"hasPart"\s*:\s*\[[^\]]*\]', F.concat(F.lit('"hasPart": '), rendered))
-    added = F.regexp_replace(json_text, r"\}\s*$", F.concat(F.lit(', "hasPart": '), rendered, F.lit("}")))
-    return F.when(has, replaced).otherwise(added)
+    return _with_member(json_text, "hasPart", F.to_json(F.transform(parts, lambda x: F.struct(x.alias("@id")))))
+
+
+# A JSON string, and a flat list or object whose strings may hold any bracket.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT_VALUE = rf'(?:\[(?:[^\]"]++|{_STRING})*+\]|\{{(?:[^}}"]++|{_STRING})*+\}}|{_STRING})'
+
+
+def _with_member(json_text: F.Column, key: str, value: F.Column) -> F.Column:
+    """An object's JSON text with member ``key`` set to ``value`` (JSON text), as plain text whatever it holds."""
+    old = F.regexp_extract(json_text, rf'"{key}"\s*:\s*{_FLAT_VALUE}', 0)
+    new = F.concat(F.lit(f'"{key}": '), value)
+    return F.when(old != "", F.replace(json_text, old, new)).otherwise(_appended(json_text, new))
+
+
+def _appended(json_text: F.Column, members: F.Column) -> F.Column:
+    """A non-empty object's JSON text with more members at its end."""
+    return F.concat(F.regexp_replace(json_text, r"\s*\}\s*$", ""), F.lit(", "), members, F.lit("}"))
 
 
 def crate_documents(ordered: DataFrame, parts: DataFrame, context_json: str) -> DataFrame:
@@ -280,7 +307,7 @@ def attach_download_links(nodes: DataFrame, checksums: DataFrame, base: str) ->
     ``krona.html`` files share). ``missing_checksum`` flags File nodes without one.
     """
     joined = nodes.join(checksums, ["run_id", "node_id"], "left")
-    is_file = F.get_json_object("json", "$['@type']") == "File"
+    is_file = F.coalesce(F.get_json_object("json", "$['@type']") == "File", F.lit(False))
     url = content_url(base, F.col("md5"))
     patched = set_string_fields(F.col("json"), {"downloadUrl": url, "contentSize": F.col("size").cast("string")})
     has_sum = F.col("md5").isNotNull()
@@ -302,7 +329,7 @@ def set_string_fields(json_text: F.Column, fields: dict[str, F.Column]) -> F.Col
     added = F.concat_ws(", ", *[F.concat(F.lit(f'"{k}": '), json_escaped_string(v)) for k, v in fields.items()])
     empty = text.rlike(r"^\s*\{\s*\}\s*$")
     return F.when(empty, F.concat(F.lit("{"), added, F.lit("}"))).otherwise(
-        F.regexp_replace(text, r"\s*\}\s*$", F.concat(F.lit(", "), added, F.lit("}")))
+        _appended(text, added)
     )
 
 

@@ -28,16 +28,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, upp
     return F.broadcast(df) if n <= max_rows else df
 
 
+#: Session setting that turns on ``spread_thin_scan``.
+SPREAD_CONF = "spark.mgtables.spreadThinScans"
+
+
 def spread_thin_scan(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the scan arrives in fewer splits than there are cores.
 
+    Off unless the session sets ``spark.mgtables.spreadThinScans`` to ``true``: it suits
+    small tables on one machine, where the shuffle costs less than idle cores.
+
     A Parquet file is split by row group, so a small table written as one row group
     is read by one task, and all per-line parsing after it would run on one core. A
-    round-robin repartition then costs one shuffle of the (small) input. A large
-    input already has at least as many splits as cores and is left as it is, so no
-    shuffle is added at scale. Streaming inputs are left alone.
+    round-robin repartition then costs one shuffle of the input. Streaming inputs are
+    left alone.
     """
-    if df.isStreaming:
+    if df.isStreaming or df.sparkSession.conf.get(SPREAD_CONF, "false") != "true":
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

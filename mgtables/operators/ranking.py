@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialise
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -25,19 +27,14 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return df.groupBy(*keys).agg(winner.alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the values of the row that comes last in ``order`` (last wins)."""
-    cols = list(cols) if cols is not None else [c for c in df.columns if c not in keys]
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*_cols(order)))
-    return df.groupBy(*keys).agg(winner.alias("_last")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols])
-
-
 def sequence(df: DataFrame, order: Sequence[str], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order`` over the whole frame.
 
     A window without ``partitionBy`` would pull every row into one task. Instead the
     rows are range-partitioned and sorted in place; each row's index inside its
     partition plus the row count of the partitions before it gives the position.
+    The partitioned rows are stored once in the shared checkpoint folder: range bounds
+    are sampled, so a second run of the same plan could deal the rows out differently.
     Only the per-partition counts (as many rows as partitions) are broadcast.
     ``order`` must be unique for positions to be stable.
     """
@@ -47,6 +44,7 @@ def sequence(df: DataFrame, order: Sequence[str], name: str = "pos", partitions:
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    tagged = materialise(spark, tagged, "sequence")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

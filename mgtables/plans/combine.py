@@ -284,20 +284,25 @@ def run_combine(
     issues.write.mode("overwrite").parquet(os.path.join(reports, "issues.parquet"))
 
     tax, fun = _all_kinds_parsed(inp, resolution)
-    staged = {}
+    staged, schemas = {}, {}
     for family, parsed, cols in (
         ("taxonomy", tax, ["line_id", "path", "line_no", "sample_ord", "reason", *summaries.TAXONOMY_COLUMNS]),
         ("functional", fun, ["line_id", "path", "line_no", "sample_ord", "text", "reason", "ref_code", "_fields", "abundance"]),
     ):
         target = os.path.join(staging, family)
-        parsed.select("kind", *cols).write.mode("overwrite").partitionBy("kind").parquet(target)
+        # The line itself is only kept where it is quarantined.
+        parsed = parsed.select("kind", *cols)
+        if "text" in cols:
+            parsed = parsed.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
+        schemas[family] = parsed.schema
+        parsed.write.mode("overwrite").partitionBy("kind").parquet(target)
         staged[family] = target
 
     quarantined = []
     written = []
     for kind in KINDS:
         family = "taxonomy" if kind in TAXONOMY_KINDS else "functional"
-        part = spark.read.parquet(staged[family]).where(F.col("kind") == kind)
+        part = spark.read.schema(schemas[family]).parquet(staged[family]).where(F.col("kind") == kind)
         if ordered:
             part = part.orderBy("sample_ord", "line_no")
         if kind in TAXONOMY_KINDS:

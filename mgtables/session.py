@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -37,6 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to storage that all executors of {master} share")
         # The setting cannot change once the session runs; the context's checkpoint
         # folder is set instead and found by the lookup above on the next call.
         root = tempfile.mkdtemp(prefix="mgtables-ckpt-")

@@ -88,7 +88,11 @@ def incremental_combined_ips(spark: SparkSession, data_dir: str, output_dir: str
     """Run the ips table's stream over all lines present now and return the table."""
     out = output_dir or fresh_output_dir(spark, "incremental-ips")
     files = chosen_files_table(spark, data_dir, "ips")
-    query = start_incremental_table(spark, data_dir, files, "ips", out, file_glob="summary_lines*.parquet")
+    # Spark writes a table as a folder of part files; a single file is picked out of the data folder instead.
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/summary_lines.parquet")
+    is_folder = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory()
+    source, names = (f"{data_dir}/summary_lines.parquet", "*.parquet") if is_folder else (data_dir, "summary_lines*.parquet")
+    query = start_incremental_table(spark, source, files, "ips", out, file_glob=names)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -149,7 +149,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     continue
                 _publish(stage, final)
                 rows.extend((r[0], os.path.join(final, r[1]), *r[2:]) for r in written)
-            except (OSError, EOFError, tarfile.TarError, zipfile.BadZipFile) as exc:
+            except Exception as exc:  # a damaged or encrypted archive can raise nearly anything, and fails alone
                 shutil.rmtree(stage, ignore_errors=True)
                 rows.append((path, final, None, None, f"{type(exc).__name__}: {exc}"))
         yield _receipts(rows)

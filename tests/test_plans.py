@@ -2,7 +2,7 @@
 
 import pytest
 
-from mgtables.operators.joins import bounded_broadcast, spread_thin_scan
+from mgtables.operators.joins import SPREAD_CONF, bounded_broadcast, spread_thin_scan
 from mgtables.plans import combine
 
 
@@ -34,8 +34,12 @@ def test_bounded_broadcast_respects_the_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_spread_only_thin_scans(spark, tmp_path):
+def test_spread_only_thin_scans_and_only_if_asked(spark, tmp_path, request):
     cores = spark.sparkContext.defaultParallelism
+    unset = spark.range(1000).coalesce(1)
+    assert spread_thin_scan(unset) is unset
+    spark.conf.set(SPREAD_CONF, "true")
+    request.addfinalizer(lambda: spark.conf.unset(SPREAD_CONF))
     thin = str(tmp_path / "thin")
     spark.range(1000).coalesce(1).write.parquet(thin)
     spread = spread_thin_scan(spark.read.parquet(thin))
