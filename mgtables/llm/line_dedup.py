@@ -103,8 +103,15 @@ def edit_distance(a: Column, b: Column, band: int) -> Column:
 
 def letter_counts(line: Column) -> Column:
     """How often each group of letters occurs in a line, a byte for each group."""
-    counts = [F.least(F.length(F.regexp_replace(line, f"[^{group}]+", "")), F.lit(255)).cast("long") for group in LETTER_GROUPS]
-    return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * i) for i, n in enumerate(counts)])
+
+    def counts(text: Column, i: int) -> Column:
+        # Each group is taken out of what the ones before it have left, so the text gets shorter.
+        if i == len(LETTER_GROUPS):
+            return F.lit(0).cast("long")
+        found = lambda left: F.shiftleft(F.least(F.length(text) - F.length(left), F.lit(255)).cast("long"), 8 * i)
+        return let(F.regexp_replace(text, f"[{LETTER_GROUPS[i]}]+", ""), lambda left: found(left).bitwiseOR(counts(left, i + 1)))
+
+    return counts(line, 0)
 
 
 def letters_apart(a: Column, b: Column) -> Column:

@@ -23,8 +23,8 @@ from mgtables.llm.columns import indices, let, packed, words
 class QualitySettings:
     #: Hash buckets of the two models.
     buckets: int = 1 << 16
-    #: Added to every bucket's share of both models.
-    smoothing: float = 1.0
+    #: Added to the found and to the expected trusted occurrences of every bucket.
+    smoothing: float = 4.0
     #: Most trusted documents that the target model is fitted on, in the order of their hashed ids.
     trusted_limit: int = 20_000
     #: Lowest mean log ratio of a document that is kept.
@@ -106,12 +106,13 @@ def ratio_weights(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     )
     empty = docs.sparkSession.range(n).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("r"), F.lit(0).alias("t"))
     counts = grams.unionAll(empty).groupBy("bucket").agg(F.sum("r").alias("r"), F.sum("t").alias("t"))
-    share = lambda count, total: (count + settings.smoothing) / (total + settings.smoothing * n)
+    # Trusted occurrences against those expected from the raw corpus: an n-gram too rare to expect any says nothing.
+    expected = lambda x: x["r"] * F.col("ts") / F.col("rs")
     return counts.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "r", "t"))).alias("all"), F.sum("r").alias("rs"), F.sum("t").alias("ts")
     ).select(
         F.transform("all", lambda x: F.when(F.col("ts") == 0, 0.0).otherwise(
-            F.log(share(x["t"], F.col("ts"))) - F.log(share(x["r"], F.col("rs")))).cast("float")).alias("weights")
+            F.log((x["t"] + settings.smoothing) / (expected(x) + settings.smoothing))).cast("float")).alias("weights")
     )
 
 
@@ -124,12 +125,13 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = Q
         100 * F.col("m.n_repeat_words") > settings.max_repeat_percent * F.col("m.n_words")
     )
     score = F.when(F.col("m.n_words") > 0, total / (2 * F.col("m.n_words") - 1)).otherwise(0.0)
-    return measured.select(
-        "row", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
-        failed.alias("base_failed"), score.alias("score"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= settings.least_score))
+    kept = ~failed & (score >= settings.least_score)
+    measures = [F.col(f"m.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return measured.select("row", *measures, failed.alias("base_failed"), score.alias("score"), kept.alias("kept"))
 
 
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    return judge(docs, trusted_ids, settings).where("kept").select("row.*")
+    judged = judge(docs, trusted_ids, settings)
+    # A filter on an exploded column is not moved below it, where it would measure every text again for each condition.
+    return judged.select("row", F.explode(F.array("kept")).alias("kept")).where("kept").select("row.*")
