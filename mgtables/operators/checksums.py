@@ -6,6 +6,8 @@ empty file, from the MD5 of no bytes. Size always comes from the storage listing
 Files are keyed by run and by their id inside the crate (``./<path>``), so the two
 ``krona.html`` files of a run never share a checksum.
 
+A sidecar comes first because downloads are served from the store it describes.
+
 Sidecar texts and content hashes are optional inputs (see ``sources.checksums``):
 without them only empty files get an MD5, and the rest are reported with a null
 ``md5`` and ``source``.
@@ -19,6 +21,11 @@ from pyspark.sql import functions as F
 from .completeness import PREPARED_ROOT, crate_path
 
 SIDECAR_SUFFIX = ".dvc"
+# The ``md5`` of the first entry under ``outs``; checksums of other sections or later entries don't count.
+SIDECAR_MD5 = (
+    r"(?m)^outs:[ \t]*\r?\n[ \t]*-[ \t]++(?:(?!-|md5:)[^\n]*+\n[ \t]++)*+"
+    r"md5:[ \t]*['\"]?([0-9a-fA-F]{32})['\"]?[ \t]*\r?$"
+)
 # MD5 of zero bytes: the checksum of every empty file.
 EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
 
@@ -45,6 +52,29 @@ def sidecar_paths(tree_files: DataFrame, root: str = PREPARED_ROOT) -> DataFrame
     return cars.select(data_rel.alias("rel_path"), F.concat(F.col("root"), F.lit("/"), F.col("rel_path")).alias("path"))
 
 
+def md5_of_sidecar(text: F.Column) -> F.Column:
+    """Checksum that a sidecar text names for its file; null when the text is cut short or lists no output."""
+    md5 = F.lower(F.regexp_extract(text, SIDECAR_MD5, 1))
+    return F.when(md5 != "", md5)
+
+
+def _below(path: F.Column, root: str) -> F.Column:
+    return F.when(path.startswith(root + "/"), path.substr(F.lit(len(root) + 2), F.length(path)))
+
+
+def sidecar_md5(sidecars: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
+    """``rel_path, md5`` of every file whose sidecar (``path, text``) names a checksum."""
+    data_path = F.regexp_replace("path", r"\.dvc$", "")
+    named = sidecars.select(_below(data_path, root).alias("rel_path"), md5_of_sidecar(F.col("text")).alias("md5"))
+    return named.where(F.col("rel_path").isNotNull() & F.col("md5").isNotNull())
+
+
+def content_md5(contents: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
+    """``rel_path, md5`` of every file whose content (``path, content``) is at hand."""
+    hashed = contents.select(_below(F.col("path"), root).alias("rel_path"), F.md5(F.col("content").cast("binary")).alias("md5"))
+    return hashed.where(F.col("rel_path").isNotNull() & F.col("md5").isNotNull())
+
+
 def file_checksums(
     files: DataFrame,
     sidecar_md5: DataFrame | None = None,

@@ -279,6 +279,25 @@ def crate_documents(ordered: DataFrame, parts: DataFrame, context_json: str) ->
     )
 
 
+def document_issues(documents: DataFrame, rendered: DataFrame) -> DataFrame:
+    """Faults of the documents themselves as ``run_id, check, severity, detail``.
+
+    A part that names no node of the graph, and a template placeholder that the run's
+    context could not fill.
+    """
+
+    def issue(df: DataFrame, label: str, names: str) -> DataFrame:
+        return df.where(F.size(names) > 0).select(
+            "run_id", F.lit("document").alias("check"), F.lit("error").alias("severity"),
+            F.concat(F.lit(label), F.array_join(names, ", ")).alias("detail"),
+        )
+
+    leftover = rendered.groupBy("run_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("leftover")))).alias("_names"))
+    return issue(documents, "parts without a node: ", "dangling_parts").unionByName(
+        issue(leftover, "placeholders left in the template: ", "_names")
+    )
+
+
 def _node_order(a: F.Column, b: F.Column) -> F.Column:
     ka, kb = a["sort_key"], b["sort_key"]
 
@@ -299,15 +318,22 @@ def content_url(base: str, md5: F.Column) -> F.Column:
     return F.concat_ws("/", F.lit(base.rstrip("/")), md5.substr(1, 2), md5.substr(F.lit(3), F.lit(1 << 20)))
 
 
+def is_crate_file(node_id: str, json_text: str) -> F.Column:
+    """Whether a node describes a file inside the crate (one named by a URL lies elsewhere)."""
+    is_file = (F.get_json_object(json_text, "$['@type']") == "File") & ~F.col(node_id).rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
+    return F.coalesce(is_file, F.lit(False))
+
+
 def attach_download_links(nodes: DataFrame, checksums: DataFrame, base: str) -> DataFrame:
     """Set ``downloadUrl`` and ``contentSize`` on File nodes from content checksums.
 
     ``nodes`` has ``run_id, node_id, json``; ``checksums`` has ``run_id, node_id,
     md5, size``, joined on the full node id (never the bare file name, which two
     ``krona.html`` files share). ``missing_checksum`` flags File nodes without one.
+    Files named by a URL lie outside the crate and keep the links they have.
     """
     joined = nodes.join(checksums, ["run_id", "node_id"], "left")
-    is_file = F.coalesce(F.get_json_object("json", "$['@type']") == "File", F.lit(False))
+    is_file = is_crate_file("node_id", "json")
     url = content_url(base, F.col("md5"))
     patched = set_string_fields(F.col("json"), {"downloadUrl": url, "contentSize": F.col("size").cast("string")})
     has_sum = F.col("md5").isNotNull()

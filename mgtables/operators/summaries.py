@@ -13,10 +13,11 @@ line number instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import FUNCTIONAL_KINDS, TAXONOMY_KINDS
 from ..functions.lineage import RANK_COLUMNS, lineage_columns, lineage_is_valid
 from ..functions.records import csv_fields, csv_is_wellformed, csv_raw_fields, decimal_number, tsv_fields, whole_number
 from .joins import bounded_broadcast, spread_thin_scan
@@ -156,9 +157,9 @@ def parsed_taxonomy(taxonomy_lines: DataFrame, files: DataFrame, max_files: int
     return _parse_taxonomy(data.join(bound, "path", "inner"))
 
 
-def combined_taxonomy(parsed: DataFrame) -> DataFrame:
-    """Rows of a combined LSU or SSU table."""
-    return parsed.where(F.col("reason").isNull()).select(*TAXONOMY_COLUMNS)
+def combined_taxonomy(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows of a combined LSU or SSU table, after any ``keys`` columns to carry."""
+    return parsed.where(F.col("reason").isNull()).select(*keys, *TAXONOMY_COLUMNS)
 
 
 def taxonomy_quarantine(parsed: DataFrame) -> DataFrame:
@@ -247,11 +248,11 @@ def parsed_functional(
     return _parse_functional(lines.join(bounded_broadcast(with_layout, upper_bound=max_files), "path", "inner"))
 
 
-def combined_functional(parsed: DataFrame, kind: str) -> DataFrame:
-    """Rows of a combined functional table: ``ref_code``, the text fields, ``abundance`` last."""
+def combined_functional(parsed: DataFrame, kind: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows of a combined functional table: any ``keys``, ``ref_code``, the text fields, ``abundance`` last."""
     order, names = FUNCTIONAL_LAYOUTS[kind]
     text_fields = [F.try_element_at(F.col("_fields"), F.lit(order.index(nm) + 1)).alias(nm) for nm in names]
-    return parsed.where(F.col("reason").isNull()).select("ref_code", *text_fields, "abundance")
+    return parsed.where(F.col("reason").isNull()).select(*keys, "ref_code", *text_fields, "abundance")
 
 
 def functional_quarantine(parsed: DataFrame) -> DataFrame:
@@ -299,11 +300,3 @@ def sample_totals(taxonomy: DataFrame, functional: DataFrame) -> DataFrame:
         F.sum("abundance").alias("total_abundance"),
         F.count_distinct("feature").alias("n_features"),
     )
-
-
-def is_taxonomy(kind: str) -> bool:
-    return kind in TAXONOMY_KINDS
-
-
-def is_functional(kind: str) -> bool:
-    return kind in FUNCTIONAL_KINDS

@@ -177,10 +177,10 @@ def ordered_combined_ssu(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.select("sample_ord", "line_no", *summaries.TAXONOMY_COLUMNS).orderBy("sample_ord", "line_no")
 
 
-def _all_kinds_parsed(inp: Inputs, resolution: DataFrame) -> tuple[DataFrame, DataFrame]:
+def all_kinds_parsed(inp: Inputs, resolution: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed taxonomy and functional lines of every kind, one scan per family."""
     found = resolution.where(F.col("found")).select(
-        F.concat(F.col("root"), F.lit("/"), F.col("rel_path")).alias("path"), "ref_code", "sample_ord", "kind"
+        F.concat(F.col("root"), F.lit("/"), F.col("rel_path")).alias("path"), "run_id", "ref_code", "sample_ord", "kind"
     )
     tax = summaries.parsed_taxonomy(
         inp.taxonomy_lines, found.where(F.col("kind").isin(*TAXONOMY_KINDS)), max_files=_file_bound(inp, len(TAXONOMY_KINDS))
@@ -195,7 +195,7 @@ def _all_kinds_parsed(inp: Inputs, resolution: DataFrame) -> tuple[DataFrame, Da
 def rows_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and quarantined lines of each combined table."""
     inp = Inputs(spark, data_dir)
-    tax, fun = _all_kinds_parsed(inp, _resolution(inp))
+    tax, fun = all_kinds_parsed(inp, _resolution(inp))
     counts = tax.select("kind", "reason").unionByName(fun.select("kind", "reason")).groupBy("kind").agg(
         F.count_if(F.col("reason").isNull()).alias("n_rows"),
         F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"),
@@ -209,7 +209,7 @@ def rows_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and kind: rows, total abundance and distinct features, a first quality check of each sample."""
     inp = Inputs(spark, data_dir)
-    tax, fun = _all_kinds_parsed(inp, _resolution(inp))
+    tax, fun = all_kinds_parsed(inp, _resolution(inp))
     return summaries.sample_totals(tax, fun)
 
 
@@ -239,6 +239,24 @@ def malformed_taxonomy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- the job ---
 
 
+def stage_by_kind(spark: SparkSession, taxonomy: DataFrame, functional: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write the parsed lines of both families once, partitioned by kind, and return each kind's part."""
+    shared = ["kind", "line_id", "path", "line_no", "run_id", "sample_ord", "reason"]
+    parts = {}
+    for family, kinds, parsed, cols in (
+        ("taxonomy", TAXONOMY_KINDS, taxonomy, summaries.TAXONOMY_COLUMNS),
+        ("functional", FUNCTIONAL_KINDS, functional, ("ref_code", "_fields", "abundance", "text")),
+    ):
+        staged = parsed.select(*shared, *cols)
+        if "text" in cols:  # only kept where the line is quarantined
+            staged = staged.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
+        target = os.path.join(folder, family)
+        staged.write.mode("overwrite").partitionBy("kind").parquet(target)
+        rows = spark.read.schema(staged.schema).parquet(target)
+        parts.update({kind: rows.where(F.col("kind") == kind) for kind in kinds})
+    return parts
+
+
 def run_combine(
     spark: SparkSession,
     data_dir: str | Tables,
@@ -283,26 +301,12 @@ def run_combine(
     issues = _combine_issues(deliverable, keys, expected_keys)
     issues.write.mode("overwrite").parquet(os.path.join(reports, "issues.parquet"))
 
-    tax, fun = _all_kinds_parsed(inp, resolution)
-    staged, schemas = {}, {}
-    for family, parsed, cols in (
-        ("taxonomy", tax, ["line_id", "path", "line_no", "sample_ord", "reason", *summaries.TAXONOMY_COLUMNS]),
-        ("functional", fun, ["line_id", "path", "line_no", "sample_ord", "text", "reason", "ref_code", "_fields", "abundance"]),
-    ):
-        target = os.path.join(staging, family)
-        # The line itself is only kept where it is quarantined.
-        parsed = parsed.select("kind", *cols)
-        if "text" in cols:
-            parsed = parsed.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
-        schemas[family] = parsed.schema
-        parsed.write.mode("overwrite").partitionBy("kind").parquet(target)
-        staged[family] = target
+    parts = stage_by_kind(spark, *all_kinds_parsed(inp, resolution), staging)
 
     quarantined = []
     written = []
     for kind in KINDS:
-        family = "taxonomy" if kind in TAXONOMY_KINDS else "functional"
-        part = spark.read.schema(schemas[family]).parquet(staged[family]).where(F.col("kind") == kind)
+        part = parts[kind]
         if ordered:
             part = part.orderBy("sample_ord", "line_no")
         if kind in TAXONOMY_KINDS:

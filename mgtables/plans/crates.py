@@ -148,27 +148,27 @@ def crate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crates(spark, data_dir).documents()
 
 
-def read_checksums(spark: SparkSession, data_dir: str, sidecar_md5: DataFrame | None = None,
-                   content_md5: DataFrame | None = None) -> DataFrame:
-    """MD5 and byte size of every prepared crate file.
+def read_checksums(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    """MD5 and byte size of every prepared crate file, from its sidecar or its content."""
+    inp = data_dir if isinstance(data_dir, Tables) else Inputs(spark, data_dir)
+    return S.file_checksums(
+        S.crate_files(inp.tree_files), S.sidecar_md5(inp.checksum_sidecars), S.content_md5(inp.file_contents)
+    )
 
-    ``sidecar_md5`` and ``content_md5`` (``rel_path, md5``, e.g. from
-    ``sources.checksums``) supply checksums where sidecars or file contents can be
-    read; without them only empty files get one.
-    """
-    files = S.crate_files(Inputs(spark, data_dir).tree_files)
-    return S.file_checksums(files, sidecar_md5, content_md5)
 
+def link_nodes(nodes: DataFrame, checksums: DataFrame, base: str = DEFAULT_STORE_URL) -> DataFrame:
+    """Graph nodes with download links, from the checksums known."""
+    known = checksums.where(F.col("md5").isNotNull()).select("run_id", "node_id", "md5", "size")
+    return K.attach_download_links(nodes.select("run_id", "node_id", "json"), known, base)
 
-def attach_download_links(spark: SparkSession, data_dir: str, base: str = DEFAULT_STORE_URL,
-                          sidecar_md5: DataFrame | None = None, content_md5: DataFrame | None = None) -> DataFrame:
-    """Every graph node with ``downloadUrl`` and ``contentSize`` set on File nodes that have a checksum.
 
-    File nodes without one are kept unchanged and flagged by ``missing_checksum``.
+def attach_download_links(spark: SparkSession, data_dir: str | Tables, base: str = DEFAULT_STORE_URL) -> DataFrame:
+    """Every file node of the crates, with ``downloadUrl`` and ``contentSize`` set where its checksum is known.
+
+    Nodes without one are kept unchanged and flagged by ``missing_checksum``.
     """
-    nodes = Crates(spark, data_dir).ordered().select("run_id", "node_id", "json")
-    sums = read_checksums(spark, data_dir, sidecar_md5, content_md5).where(F.col("md5").isNotNull())
-    return K.attach_download_links(nodes, sums.select("run_id", "node_id", "md5", "size"), base)
+    nodes = Crates(spark, data_dir).ordered().where(K.is_crate_file("node_id", "json"))
+    return link_nodes(nodes, read_checksums(spark, data_dir), base)
 
 
 def run_build_crates(
@@ -199,11 +199,8 @@ def run_build_crates(
     documents.join(samples, "run_id", "inner").write.mode("overwrite").parquet(os.path.join(out, "documents.parquet"))
     docs = spark.read.parquet(os.path.join(out, "documents.parquet"))
 
-    dangling = docs.where(F.size("dangling_parts") > 0).select(
-        "run_id", F.lit("document").alias("check"), F.lit("error").alias("severity"),
-        F.concat(F.lit("parts without a node: "), F.array_join("dangling_parts", ", ")).alias("detail"),
-    )
-    issues(p, override).unionByName(dangling).write.mode("overwrite").parquet(os.path.join(out, "issues.parquet"))
+    faults = K.document_issues(docs, crates.rendered())
+    issues(p, override).unionByName(faults).write.mode("overwrite").parquet(os.path.join(out, "issues.parquet"))
     problems = spark.read.parquet(os.path.join(out, "issues.parquet"))
     bad = problems.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_issues"))
 

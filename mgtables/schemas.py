@@ -18,6 +18,8 @@ INPUT_SCHEMAS = {
     "archive_list": "line_no bigint, line string",
     "tree_files": "file_id bigint, root string, rel_path string, name string, size bigint, is_dir boolean, "
     "mtime timestamp",
+    "file_contents": "path string, content string",
+    "checksum_sidecars": "path string, text string",
     "archive_members": "member_id bigint, archive string, member_path string, size bigint, is_dir boolean, "
     "mtime timestamp",
     "taxonomy_lines": "line_id bigint, path string, line_no bigint, text string",

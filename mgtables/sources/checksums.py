@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The first "md5: <32 hex digits>" of a sidecar names the checksum of its first output.
-SIDECAR_MD5 = r"(?m)^\s*-?\s*md5:\s*['\"]?([0-9a-fA-F]{32})"
+from ..operators.checksums import md5_of_sidecar
 
 
 def _relative(path: F.Column, root: str) -> F.Column:
@@ -29,8 +28,7 @@ def read_sidecar_md5(spark: SparkSession, paths: list[str], root: str) -> DataFr
     texts = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("_p"), "value")
     rel = _relative(F.col("_p"), root)
     data_rel = F.regexp_replace(rel, r"\.dvc$", "")
-    md5 = F.lower(F.regexp_extract("value", SIDECAR_MD5, 1))
-    return texts.select(data_rel.alias("rel_path"), F.when(md5 != "", md5).alias("md5")).where(F.col("md5").isNotNull())
+    return texts.select(data_rel.alias("rel_path"), md5_of_sidecar(F.col("value")).alias("md5")).where(F.col("md5").isNotNull())
 
 
 def read_content_md5(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
