@@ -105,11 +105,12 @@ def letter_counts(line: Column) -> Column:
     """How often each group of letters occurs in a line, a byte for each group."""
 
     def counts(text: Column, i: int) -> Column:
-        # Each group is taken out of what the ones before it have left, so the text gets shorter.
+        # Each group is taken out of what the ones before it have left, so the text gets shorter by a byte a letter.
         if i == len(LETTER_GROUPS):
             return F.lit(0).cast("long")
-        found = lambda left: F.shiftleft(F.least(F.length(text) - F.length(left), F.lit(255)).cast("long"), 8 * i)
-        return let(F.regexp_replace(text, f"[{LETTER_GROUPS[i]}]+", ""), lambda left: found(left).bitwiseOR(counts(left, i + 1)))
+        found = lambda left: F.shiftleft(F.least(F.octet_length(text) - F.octet_length(left), F.lit(255)).cast("long"), 8 * i)
+        without = reduce(lambda left, letter: F.replace(left, F.lit(letter), F.lit("")), LETTER_GROUPS[i], text)
+        return let(without, lambda left: found(left).bitwiseOR(counts(left, i + 1)))
 
     return counts(line, 0)
 
