@@ -7,8 +7,9 @@ are compared by the exact Jaccard similarity of their word shingles; linked ones
 a component stays, the others are removed, and neighbouring removed paragraphs join to spans. Only spans of at least
 ``least_words`` words count, so common phrases stay.
 
-Equal paragraphs are one class before any band is compared. A band with very many different paragraphs (variants of one
-passage) is compared with its most frequent paragraph instead of in all pairs.
+Equal paragraphs are one class before any band is compared. A band with very many different paragraphs is split by their
+rarest shingles, of which two similar paragraphs must share one. Where a part is still large (variants of one passage),
+its paragraphs are compared with the most frequent one, and only those unlike it with all others. No link is lost by this.
 
 Words are compared without case and punctuation. Defined results: null and empty texts have no paragraphs. Rows with
 equal doc_id and text count as one document. Null ids come first in the order of occurrences.
@@ -40,7 +41,7 @@ class PassageSettings:
     bands: int = 4
     values: int = 2
     least_words: int = 16
-    #: Different paragraphs under one band that are still compared in all pairs.
+    #: Different paragraphs under one band that are compared in all pairs; larger bands are split first.
     paired_band: int = 32
 
 
@@ -139,25 +140,65 @@ def paragraphs(docs: DataFrame, settings: PassageSettings = PassageSettings(), w
     )
 
 
+def _groups(members: DataFrame) -> DataFrame:
+    """Members (key, hash, n) of keys that several share, with their number and the most frequent of them."""
+    # Sizes and members read the same shuffle, as both use all of its columns.
+    members = members.repartition("key")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("n", "hash")).alias("top")).where("members > 1")
+    return members.join(sizes, "key").select("key", "hash", "n", "members", F.col("top.hash").alias("top"))
+
+
+def _pairs(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of different paragraphs under one key, each once."""
+    both = some.select("key", F.col("hash").alias("x")).join(others.select("key", F.col("hash").alias("y")), "key").where("x <> y")
+    return both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The pairs (a, b) whose shingles are similar enough."""
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(common >= settings.least_similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
+def _rare_shingles(sets: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The rarest shingles of each set, as many as it takes for two similar sets to have one of them in common."""
+    held = sets.select("hash", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = held.join(holders, "shingle", "left").groupBy("hash", "size").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "shingle"))).alias("ranked")
+    )
+    needed = (F.col("size") - F.ceil(settings.least_similarity * F.col("size") - 1e-9) + 1).cast("int")
+    return ranked.select("hash", F.explode(F.slice("ranked", 1, needed)).alias("s")).where("s.holders > 1").select("hash", "s.shingle")
+
+
 def similar_paragraphs(docs: DataFrame, found: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """Links between the hashes of different paragraphs that are similar enough: columns a and b."""
+    """Links (a, b) between the hashes of different paragraphs that are similar enough.
+
+    Paragraphs under one band that are similar to each other are always connected, if not always by a link of their own.
+    """
     spark = docs.sparkSession
     classes = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"))
-    # Sizes and members read the same shuffle, as both use all of its columns.
-    keyed = classes.select("hash", "n", F.explode("bands").alias("key")).repartition("key")
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("n", "hash")).alias("top")).where("members > 1")
-    shared = materialise(spark, keyed.join(sizes, "key").select("key", "hash", "n", "members", F.col("top.hash").alias("top")), "shared-bands")
-    few = shared.where(F.col("members") <= settings.paired_band)
-    pairs = few.select("key", F.col("hash").alias("a")).join(few.select("key", F.col("hash").alias("b")), "key").where("a < b").select("a", "b")
-    stars = shared.where(F.col("members") > settings.paired_band).where("hash <> top").select(F.least("hash", "top").alias("a"), F.greatest("hash", "top").alias("b"))
-    candidates = materialise(spark, pairs.unionAll(stars).distinct(), "passage-candidates")
-
-    wanted = candidates.select(F.col("a").alias("hash")).union(candidates.select("b")).distinct()
+    shared = materialise(spark, _groups(classes.select("hash", "n", F.explode("bands").alias("key"))), "shared-bands")
+    wanted = shared.select("hash").distinct()
     sets = paragraphs(docs, settings, with_shingles=True).select("hash", "shingles").join(bounded_broadcast(wanted, SENT_PARAGRAPHS), "hash", "left_semi")
     sets = materialise(spark, sets.groupBy("hash").agg(F.array_distinct(F.first("shingles")).alias("shingles")), "passage-shingles")
-    both = candidates.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= settings.least_similarity * (F.size("x") + F.size("y") - common)).select("a", "b")
+    is_small = F.col("members") <= settings.paired_band
+    small = shared.where(is_small)
+
+    crowded = shared.where(~is_small)
+    rare = _rare_shingles(sets.join(crowded.select("hash").distinct(), "hash", "left_semi"), settings)
+    split = crowded.join(rare, "hash").select(F.xxhash64("key", "shingle").alias("key"), "hash", "n")
+    parts = materialise(spark, _groups(split), "crowded-bands")
+    small_parts, large_parts = parts.where(is_small), parts.where(~is_small)
+    # What is like the most frequent paragraph is connected through it; only the rest has to meet every member.
+    to_top = large_parts.where("hash <> top").select(F.least("hash", "top").alias("a"), F.greatest("hash", "top").alias("b")).distinct()
+    near_top = materialise(spark, _similar(to_top, sets, settings), "near-top")
+    ends = large_parts.where("hash <> top").withColumn("a", F.least("hash", "top")).withColumn("b", F.greatest("hash", "top"))
+    rest = ends.join(near_top, ["a", "b"], "left_anti")
+
+    pairs = _pairs(small, small).union(_pairs(small_parts, small_parts)).union(_pairs(rest, large_parts)).distinct()
+    return _similar(pairs, sets, settings).union(near_top)
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:

@@ -144,3 +144,21 @@ def test_crowded_bands_still_link_variants(spark):
     all_pairs = substring_dedup.repeated_passages(docs, substring_dedup.PassageSettings(paired_band=1000))
     flagged = lambda df: {r.doc_id for r in df.select("doc_id").distinct().collect()}
     assert flagged(few) == flagged(all_pairs) and len(flagged(few)) > 100
+
+
+def test_split_bands_connect_what_all_pairs_connect(spark):
+    rng = random.Random(4)
+    common = [f"c{i}" for i in range(9)]
+    rows = []
+    for g in range(60):  # unlike texts around one common phrase, each in a few variants
+        tail = [f"w{rng.randrange(5000)}" for _ in range(30)]
+        rows += [(10 * g + k, " ".join(tail[:12] + common + tail[12:] + [f"v{k}"] * (k % 3))) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def connected(most):
+        settings = substring_dedup.PassageSettings(paired_band=most)
+        found = substring_dedup.paragraphs(docs, settings)
+        links = substring_dedup.similar_paragraphs(docs, found, settings)
+        return {(r.node, r.root) for r in components(links).collect()}
+
+    assert connected(1) == connected(3) == connected(100_000) != set()
