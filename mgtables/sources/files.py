@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..operators.ranking import sequence
+from ..session import materialise
 
 
 def read_sheet(spark: SparkSession, paths, drop_index: bool = False, batch_number: int | None = None) -> DataFrame:
@@ -56,20 +58,24 @@ def read_archive_list(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Text files as ``(line_id, path, line_no, text)`` with 1-based line numbers.
 
-    Each file is read whole by one task and split into lines, which keeps exact
-    line numbers; per-sample summary files are small enough for that. ``line_id``
-    is a hash of path and line number, stable across runs.
+    A large file is read in several splits. Spark gives each line the start of its
+    split, and lines keep their order within it, so a line's number is its place in
+    the split after the lines of the splits before. The lines are stored once, as
+    both their places and the counts come from the same read. Lines may end with
+    ``\\n`` or ``\\r\\n``. ``line_id`` is a hash of path and line number, stable across runs.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value")
-    )
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    return files.select(
-        F.url_decode(F.regexp_replace("path", r"^file:", "")).alias("path"),
-        F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text"),
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "text").select(
-        F.xxhash64("path", "line_no").alias("line_id"), "path", "line_no", "text"
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.url_decode(F.regexp_replace("_metadata.file_path", r"^file:", "")).alias("path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.regexp_replace("value", r"\r$", "").alias("text"),
     )
+    lines = materialise(spark, lines, "text-lines")
+    earlier = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    splits = splits.select("path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = lines.join(splits, ["path", "_start"]).withColumn("line_no", F.col("_before") + F.col("_at") - F.col("_first") + 1)
+    return numbered.select(F.xxhash64("path", "line_no").alias("line_id"), "path", "line_no", "text")
 
 
 def union_batches(sheets: dict[int, DataFrame]) -> DataFrame:

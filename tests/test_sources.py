@@ -81,3 +81,19 @@ def test_run_settings_from_yaml(spark, tmp_path):
     assert violations["FC1.UDI001"] == []
     assert violations["FC1.UDI002"] == ["date_published"]
     assert violations["FC1.UDI003"] == ["missing_files", "run_parameter"]
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    bodies = {"a.txt": [f"line {i} " + "x" * (i % 50) for i in range(5000)], "b.txt": ["", "one", "", "two"], "c.txt": ["last has no end"]}
+    for name, lines in bodies.items():
+        (tmp_path / name).write_text("\n".join(lines) + ("" if name == "c.txt" else "\n"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        got = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    expected = {(name, n, line) for name, lines in bodies.items() for n, line in enumerate(lines, 1)}
+    assert len(got) == len(expected)
+    assert {(r.path.rsplit("/", 1)[-1], r.line_no, r.text) for r in got} == expected
