@@ -142,8 +142,6 @@ def paragraphs(docs: DataFrame, settings: PassageSettings = PassageSettings(), w
 
 def _groups(members: DataFrame) -> DataFrame:
     """Members (key, hash, n) of keys that several share, with their number and the most frequent of them."""
-    # Sizes and members read the same shuffle, as both use all of its columns.
-    members = members.repartition("key")
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("n", "hash")).alias("top")).where("members > 1")
     return members.join(sizes, "key").select("key", "hash", "n", "members", F.col("top.hash").alias("top"))
 
@@ -179,7 +177,9 @@ def similar_paragraphs(docs: DataFrame, found: DataFrame, settings: PassageSetti
     """
     spark = docs.sparkSession
     classes = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"))
-    shared = materialise(spark, _groups(classes.select("hash", "n", F.explode("bands").alias("key"))), "shared-bands")
+    # Sizes and members read the same shuffle, as both use all of its columns.
+    keyed = classes.select("hash", "n", F.explode("bands").alias("key")).repartition("key")
+    shared = materialise(spark, _groups(keyed), "shared-bands")
     wanted = shared.select("hash").distinct()
     sets = paragraphs(docs, settings, with_shingles=True).select("hash", "shingles").join(bounded_broadcast(wanted, SENT_PARAGRAPHS), "hash", "left_semi")
     sets = materialise(spark, sets.groupBy("hash").agg(F.array_distinct(F.first("shingles")).alias("shingles")), "passage-shingles")
