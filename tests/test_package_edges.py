@@ -153,6 +153,26 @@ def test_links_dates_and_provenance(spark, made_up):
     assert acc[RUN].accession == "ERR1"
 
 
+def test_manifest_layout_and_uploads(spark, made_up):
+    manifest = {r.rel_path: r.source for r in package.effective_manifest(spark, made_up).collect() if r.run_id == RUN}
+    assert manifest[f"{RUN}/run.yml"] == "run_yaml" and manifest[f"{RUN}/config.yml"] == "required"
+    assert manifest[f"{RUN}/results/functional-annotation/{P}.merged_CDS.I5.tsv.gz"] == "required"  # rebuilt from chunks
+    assert manifest[f"{RUN}/results/sequence-categorisation/5_8S.fa.gz"] == "rna"
+    assert manifest[f"{RUN}/results/{P}_LIB1_1_1_{RUN}_clean.fastq.trimmed.fasta.bz2"] == "sequence"
+    assert not {f"{RUN}/results/{n}" for n in ("RNA-counts", "final.contigs.fa.bz2", f"{P}.unexpected.bz2")} & set(manifest)
+
+    layout = {r.src: (r.action, r.dst) for r in package.crate_layout_plan(spark, made_up).collect() if r.run_id == RUN}
+    assert layout[f"{RUN}/results/taxonomy-summary"] == ("move", f"{RUN}/taxonomy-summary")
+    assert layout[f"{RUN}/results/fastp.html"] == ("move", f"{RUN}/fastp.html")
+    assert layout[f"{RUN}/results/{P}.unexpected.bz2"] == ("error", None)
+    assert all(src.count("/") == 2 for src in layout)
+
+    uploads = [r.path for r in package.upload_manifest(spark, made_up).collect() if r.run_id == RUN]
+    assert len(uploads) == len(set(uploads)) == len(manifest)
+    sample = uploads[0].split("/")[0]
+    assert {f"{sample}/{path}" for path in ("run.yml", "fastp.html", "sequence-categorisation/5_8S.fa.gz")} <= set(uploads)
+
+
 def test_issue_keys_unique_and_documents_whole(spark, made_up):
     issues = package.run_issues(spark, made_up).collect()
     keys = [(r.run_id, r.check) for r in issues]
