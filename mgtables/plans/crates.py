@@ -19,7 +19,7 @@ from ..operators import checksums as S
 from ..operators import crates as K
 from ..operators import runs as R
 from ..operators import completeness as C
-from ..session import fresh_output_dir
+from ..session import fresh_output_dir, materialise
 from ..sources.tables import Inputs, Tables
 from ..writers import write_text_files
 from .package import Packaging, issues, memoized
@@ -234,7 +234,7 @@ def run_build_crates(
     )
 
 
-def run_build_crates_on_storage(
+def storage_tables(
     spark: SparkSession,
     run_settings: DataFrame | str | list[str],
     prepared_root: str,
@@ -243,10 +243,8 @@ def run_build_crates_on_storage(
     run_track_sheets: dict[str, str],
     accession_sheets: dict[int, str],
     file_reports: str,
-    output_dir: str | None = None,
-    **options,
-) -> DataFrame:
-    """Run the packaging job on live storage and raw sheets.
+) -> Tables:
+    """Input tables of the packaging and publication jobs, from live storage and raw sheets.
 
     ``run_settings`` has ``run_id, run_parameter, date_published, missing_files``
     (one row per configured run), or names the runs' YAML settings files (paths or
@@ -254,7 +252,7 @@ def run_build_crates_on_storage(
     listed with Spark tasks. Sheets are headed CSV files: run information and
     accessions one per batch, the sampling log, and the run-track sheets by name
     (``filters``, ``sediments``); ``file_reports`` is a folder of
-    ``<accession>.json`` reports. ``options`` go to ``run_build_crates``.
+    ``<accession>.json`` reports.
     """
     from ..operators.completeness import PREPARED_ROOT
     from ..sources.files import read_batch_sheets, read_file_reports, read_sheet
@@ -268,8 +266,9 @@ def run_build_crates_on_storage(
         sheet = read_sheet(spark, path).withColumn("sheet", F.lit(name))
         track = sheet if track is None else track.unionByName(sheet, allowMissingColumns=True)
     # The operators know the prepared runs' root by its label, whatever its path.
-    listing = list_tree(spark, [prepared_root]).withColumn("root", F.lit(PREPARED_ROOT))
-    tables = Tables(
+    # Checksum sidecars describe the files beside them and are no part of a crate.
+    listing = list_tree(spark, [prepared_root]).where(~F.col("name").endswith(S.SIDECAR_SUFFIX)).withColumn("root", F.lit(PREPARED_ROOT))
+    return Tables(
         spark,
         run_settings=run_settings,
         run_info=read_batch_sheets(spark, run_info_sheets),
@@ -279,6 +278,36 @@ def run_build_crates_on_storage(
         file_reports=read_file_reports(spark, file_reports),
         tree_files=listing,
     )
+
+
+def storage_checksums(spark: SparkSession, tree_files: DataFrame, prepared_root: str) -> DataFrame:
+    """MD5 and size of every listed crate file below ``prepared_root``, hashing only files without a sidecar."""
+    from ..sources.checksums import read_sidecars_below
+    from ..sources.storage import hash_files
+
+    files = S.crate_files(tree_files)
+    named = read_sidecars_below(spark, prepared_root)
+    unnamed = files.where(F.col("size") > 0).join(named, "rel_path", "left_anti")
+    hashed = materialise(spark, hash_files(unnamed, prepared_root), "file-hashes")
+    return S.file_checksums(files, named, hashed)
+
+
+def run_build_crates_on_storage(
+    spark: SparkSession,
+    run_settings: DataFrame | str | list[str],
+    prepared_root: str,
+    run_info_sheets: dict[int, str],
+    logsheet: str,
+    run_track_sheets: dict[str, str],
+    accession_sheets: dict[int, str],
+    file_reports: str,
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Run the packaging job on live storage and raw sheets (see ``storage_tables``); ``options`` go to ``run_build_crates``."""
+    tables = storage_tables(
+        spark, run_settings, prepared_root, run_info_sheets, logsheet, run_track_sheets, accession_sheets, file_reports
+    )
     return run_build_crates(spark, tables, output_dir, **options)
 
 

@@ -17,13 +17,13 @@ from ..operators import crates as K
 from ..session import fresh_output_dir
 from ..sources.tables import Tables
 from ..writers import write_text_files
-from .crates import DEFAULT_STORE_URL, DOCUMENT_NAME, Crates, link_nodes, read_checksums
+from .crates import DEFAULT_STORE_URL, DOCUMENT_NAME, Crates, link_nodes, read_checksums, storage_checksums, storage_tables
 from .package import issues
 
 
 def run_publish_crates(
     spark: SparkSession, data_dir: str | Tables, output_dir: str | None = None, with_sequences: bool = True,
-    template: str | None = None, today=None, base: str = DEFAULT_STORE_URL,
+    template: str | None = None, today=None, base: str = DEFAULT_STORE_URL, checksums: DataFrame | None = None,
 ) -> DataFrame:
     """Publish every run that passes and return one status row per configured run.
 
@@ -35,7 +35,8 @@ def run_publish_crates(
 
     ``status`` is the first that applies: ``not_prepared``, ``blocked`` (a failed check
     or no sample), ``unlinked`` (a file without a checksum), ``shared_target`` (two runs
-    of one sample would write one document), else ``published``.
+    of one sample would write one document), else ``published``. ``checksums`` defaults
+    to those that the input tables give (``crates.read_checksums``).
     """
     out = output_dir or fresh_output_dir(spark, "publish")
 
@@ -47,7 +48,7 @@ def run_publish_crates(
     crates = Crates(spark, data_dir, template, today).store(out)
     p = crates.p
     ordered = stored(crates.ordered(), "_nodes")
-    linked = stored(link_nodes(ordered, read_checksums(spark, data_dir), base), "_links")
+    linked = stored(link_nodes(ordered, read_checksums(spark, data_dir) if checksums is None else checksums, base), "_links")
     with_links = ordered.drop("json").join(linked.select("run_id", "node_id", "json"), ["run_id", "node_id"])
     documents = stored(K.crate_documents(with_links, crates.parts(), crates.context_json), "_documents")
     problems = stored(issues(p).unionByName(K.document_issues(documents, crates.rendered())), "issues")
@@ -69,6 +70,19 @@ def run_publish_crates(
     return status
 
 
+def run_publish_crates_on_storage(
+    spark: SparkSession, prepared_root: str, output_dir: str | None = None, options: dict | None = None, **sources
+) -> DataFrame:
+    """Run the publication job on prepared folders and raw sheets.
+
+    ``sources`` are the other arguments of ``crates.storage_tables``; ``options`` go to ``run_publish_crates``.
+    Checksums come from the sidecars beside the files, or else from the files themselves.
+    """
+    tables = storage_tables(spark, prepared_root=prepared_root, **sources)
+    checksums = storage_checksums(spark, tables.tree_files, prepared_root)
+    return run_publish_crates(spark, tables, output_dir, checksums=checksums, **(options or {}))
+
+
 def publication_status(settings: DataFrame, prepared: DataFrame, resolved: DataFrame, problems: DataFrame, files: DataFrame) -> DataFrame:
     """``run_id, source_mat_id, status, n_files, n_unlinked`` for every configured run.
 
