@@ -6,7 +6,8 @@ by its segments and probes the index, for each shorter length in reach, with jus
 lie. Candidates are verified with an edit distance that keeps a diagonal band of the table in the bits of one number.
 
 A line goes if an earlier line (by doc_id, then line number) is equal or near. Lines under ``min_chars`` characters
-stay: short lines repeat for good reasons.
+are compared for equality only, as a few edits make another line of them. Lines without a letter or digit stay: they
+are blank or shape the text.
 
 Defined results: a null text has no lines and stays null. Rows with equal doc_id and text count as one document and
 are treated alike. Null ids come first in the order. Distinct lines are told apart by a 64-bit hash.
@@ -32,13 +33,15 @@ LETTER_GROUPS = ("ae", "io", "nu", "rt", "sd", "hl", "cmg", "pbwyfk")
 @dataclass(frozen=True)
 class LineSettings:
     max_edits: int = 2
+    #: Shortest line that is compared for near copies; exact ones are found at any length.
     min_chars: int = 30
 
 
-def _lines(docs: DataFrame, settings: LineSettings) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that holds a word."""
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.length("line") >= settings.min_chars)
+        .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
         .withColumn("line_hash", F.xxhash64("line"))
     )
 
@@ -125,13 +128,18 @@ def distinct_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     """Hash, first place and number of each distinct line, with the keys it is indexed by and those it looks up.
 
     The index keys come first; they also look up lines of the same length with a segment in the same place. Copies of a
-    line are merged within tasks before the shuffle, so a very common line is no more work than a rare one.
+    line are merged within tasks before the shuffle, so a very common line is no more work than a rare one. Lines that
+    are too short for near copies have no keys.
     """
     k = settings.max_edits
     size = F.length("line")
     own = [_segment(F.col("line"), size, i, k) for i in range(k + 1)]
     others = [_segment(F.col("line"), size - shorter, i, k, shift) for shorter, i, shift in _probes(k) if shorter or shift]
-    lines = _lines(docs, settings).select("line_hash", F.struct("doc_id", "line_no").alias("at"), F.array(*own, *others).alias("keys"), letter_counts(F.col("line")).alias("letters"))
+    if_long = lambda value: F.when(size >= settings.min_chars, value)
+    lines = _lines(docs).select(
+        "line_hash", F.struct("doc_id", "line_no").alias("at"),
+        if_long(F.array(*own, *others)).alias("keys"), if_long(letter_counts(F.col("line"))).alias("letters"),
+    )
     return lines.groupBy("line_hash").agg(
         F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.first("keys").alias("keys"), F.first("letters").alias("letters")
     )
@@ -150,7 +158,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame, settings: LineSettings = Li
     )
     found = materialise(docs.sparkSession, found, "line-candidates")
     wanted = found.select(F.col("a").alias("line_hash")).union(found.select("b")).distinct()
-    texts = _lines(docs, settings).join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    texts = _lines(docs).where(F.length("line") >= settings.min_chars).join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
     texts = materialise(docs.sparkSession, texts, "candidate-lines")
     both = found.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return both.where(edit_distance(F.col("line_a"), F.col("line_b"), settings.max_edits) <= settings.max_edits).select("a", "b")
@@ -167,7 +175,7 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         .groupBy("a").agg(F.min("at_b").alias("near"))
     )
     known = distinct.select("line_hash", "first", "n").join(earlier.withColumnRenamed("a", "line_hash"), "line_hash", "left").where("n > 1 or near is not null")
-    places = _lines(docs, settings).select("line_hash", F.struct("doc_id", "line_no").alias("at"))
+    places = _lines(docs).select("line_hash", F.struct("doc_id", "line_no").alias("at"))
     gone = places.join(known, "line_hash").where("near is not null or at > first")
     return gone.select(
         "at.doc_id", "at.line_no", F.coalesce("near", "first").alias("kept"), F.col("near").isNull().alias("exact")

@@ -58,9 +58,7 @@ def test_near_lines_equal_all_pairs(spark):
     docs = spark.createDataFrame([(i, "\n".join(lines[4 * i : 4 * i + 4])) for i in range(22)], "doc_id long, text string")
     places, keep = [(i // 4, i % 4) for i in range(len(lines))], {}
     for n, line in enumerate(lines):
-        if len(line) < 30:
-            continue
-        near = [places[lines.index(o)] for o in set(lines[:lines.index(line)]) if len(o) >= 30 and o != line and edits(o, line) <= 2]
+        near = [places[lines.index(o)] for o in set(lines[:lines.index(line)]) if min(len(o), len(line)) >= 30 and o != line and edits(o, line) <= 2]
         first = places[lines.index(line)]
         if near or places[n] > first:
             keep[places[n]] = min(near) if near else first
@@ -75,11 +73,18 @@ def test_dropping_lines_keeps_the_rest(spark):
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
-        [(1, f"{line}\nshort\nshort", "a"), (2, "own", "b"), (2, "own", "b"), (None, None, "c"), (3, "", "d"), (4, "", "e")], key=str
+        [(1, f"{line}\nshort", "a"), (2, "own", "b"), (2, "own", "b"), (None, None, "c"), (3, "", "d"), (4, "", "e")], key=str
     )
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    rows = [(1, "All rights reserved.\n\n---\nChapter 1"), (2, "\n---\nAll rights reserved.\nChapter 2\n终"), (3, "终\n---\n\nall rights reserved.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.line_no, r.kept_doc_id, r.kept_line_no, r.exact) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {(2, 2, 1, 0, True), (3, 0, 2, 4, True)}
+
+
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
