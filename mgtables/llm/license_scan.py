@@ -24,8 +24,8 @@ from mgtables.llm.decontamination import tokens
 SHINGLE_WORDS = 5
 BANDS = 24
 LEAST_CONTAINMENT = 0.8
-#: Shingles in the smallest half window.
-LEAST_STEP = 4
+#: Shingles in the smallest half window; with one, every window is less than four times its template.
+LEAST_STEP = 1
 SLICE = 256
 
 #: Common notices by licence identifier.

@@ -124,6 +124,15 @@ def test_licence_notices(spark):
     assert got == want
 
 
+def test_short_notices_are_found_among_any_words():
+    rng = random.Random(15)
+    filler = lambda n: " ".join(f"w{rng.randrange(50000)}" for _ in range(n))
+    before = [rng.randint(0, 40) for _ in range(3000)]
+    texts = [f"{filler(n)} Released under the MIT License. {filler(40)}" for n in before]
+    found = license_scan.Templates(license_scan.NOTICES).matches(texts)
+    assert sorted(found) == [(i, "MIT", n, 5, 1.0) for i, n in enumerate(before)]
+
+
 def test_benchmark_passages_also_when_reordered(spark):
     rng = random.Random(6)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
