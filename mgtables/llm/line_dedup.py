@@ -10,7 +10,8 @@ are compared for equality only, as a few edits make another line of them. Lines
 are blank or shape the text.
 
 Defined results: a null text has no lines and stays null. Rows with equal doc_id and text count as one document and
-are treated alike. Null ids come first in the order. Distinct lines are told apart by a 64-bit hash.
+are treated alike; rows with equal or null ids and different texts are different documents, in the order of their texts'
+hashes. Null ids come first in the order. Distinct lines, and texts of one id, are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -38,11 +39,12 @@ class LineSettings:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that holds a word."""
+    """Every line that holds a word, with its place and size."""
     return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
-        .withColumn("line_hash", F.xxhash64("line"))
+        .select(F.struct("doc_id", "text_hash", "line_no").alias("at"), "line", F.length("line").alias("size"), F.xxhash64("line").alias("line_hash"))
     )
 
 
@@ -132,12 +134,12 @@ def distinct_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     are too short for near copies have no keys.
     """
     k = settings.max_edits
-    size = F.length("line")
+    size = F.col("size")
     own = [_segment(F.col("line"), size, i, k) for i in range(k + 1)]
     others = [_segment(F.col("line"), size - shorter, i, k, shift) for shorter, i, shift in _probes(k) if shorter or shift]
     if_long = lambda value: F.when(size >= settings.min_chars, value)
     lines = _lines(docs).select(
-        "line_hash", F.struct("doc_id", "line_no").alias("at"),
+        "line_hash", "at",
         if_long(F.array(*own, *others)).alias("keys"), if_long(letter_counts(F.col("line"))).alias("letters"),
     )
     return lines.groupBy("line_hash").agg(
@@ -158,14 +160,14 @@ def near_lines(docs: DataFrame, distinct: DataFrame, settings: LineSettings = Li
     )
     found = materialise(docs.sparkSession, found, "line-candidates")
     wanted = found.select(F.col("a").alias("line_hash")).union(found.select("b")).distinct()
-    texts = _lines(docs).where(F.length("line") >= settings.min_chars).join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
+    texts = _lines(docs).where(F.col("size") >= settings.min_chars).join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
     texts = materialise(docs.sparkSession, texts, "candidate-lines")
     both = found.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return both.where(edit_distance(F.col("line_a"), F.col("line_b"), settings.max_edits) <= settings.max_edits).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Every line that goes, with the earlier line that it repeats: doc_id, line_no, kept_doc_id, kept_line_no, exact."""
+def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
+    """The place ``at`` of every line that goes, the place ``kept`` of the earlier line that it repeats, and ``exact``."""
     distinct = materialise(docs.sparkSession, distinct_lines(docs, settings), "distinct-lines")
     firsts = distinct.select("line_hash", "first")
     links = near_lines(docs, distinct, settings)
@@ -175,18 +177,26 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         .groupBy("a").agg(F.min("at_b").alias("near"))
     )
     known = distinct.select("line_hash", "first", "n").join(earlier.withColumnRenamed("a", "line_hash"), "line_hash", "left").where("n > 1 or near is not null")
-    places = _lines(docs).select("line_hash", F.struct("doc_id", "line_no").alias("at"))
+    places = _lines(docs).select("line_hash", "at")
     gone = places.join(known, "line_hash").where("near is not null or at > first")
-    return gone.select(
-        "at.doc_id", "at.line_no", F.coalesce("near", "first").alias("kept"), F.col("near").isNull().alias("exact")
-    ).select("doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "exact")
+    return gone.select("at", F.coalesce("near", "first").alias("kept"), F.col("near").isNull().alias("exact"))
+
+
+def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """Every line that goes, with the earlier line that it repeats: doc_id, line_no, kept_doc_id, kept_line_no, exact."""
+    return _repeats(docs, settings).select(
+        "at.doc_id", "at.line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"), "exact"
+    )
 
 
 def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """The documents without the lines that go, with the columns they came with; a text may become empty."""
-    gone = repeated_lines(docs, settings).groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")).withColumnRenamed("doc_id", "gone_id")
-    both = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"), F.split(docs["text"], "\n").alias("lines"))
-    both = both.join(gone, F.col("id").eqNullSafe(F.col("gone_id")), "left")
+    gone = _repeats(docs, settings).groupBy(F.col("at.doc_id").alias("gone_id"), F.col("at.text_hash").alias("gone_hash")).agg(F.collect_set("at.line_no").alias("numbers"))
+    both = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"),
+        F.xxhash64(docs["text"]).alias("text_hash"), F.split(docs["text"], "\n").alias("lines"),
+    )
+    both = both.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")), "left")
     kept = let(F.col("numbers"), lambda n: F.filter("lines", lambda line, i: ~F.array_contains(n, i)))
     text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     return both.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

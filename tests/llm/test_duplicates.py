@@ -85,6 +85,16 @@ def test_short_lines_go_only_as_exact_repeats(spark):
     assert got == {(2, 2, 1, 0, True), (3, 0, 2, 4, True)}
 
 
+def test_lines_of_documents_without_own_id_are_kept_apart(spark):
+    line = "a line of more than thirty characters"
+    texts = [f"{word} begins\n{line}\n{word} ends" for word in ("one", "two", "three")]
+    rows = [(doc_id, text) for doc_id in (None, 7) for text in texts] + [(None, "four begins\nfour alone")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [x for r in got for x in r.text.split("\n") if x]
+    # Every distinct line stays once, at its first place.
+    assert sorted(left) == sorted({x for _, text in rows for x in text.split("\n")})
+
+
 def plain_simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
