@@ -116,21 +116,28 @@ def _plain(docs: DataFrame) -> DataFrame:
     return packed(docs, d=docs["doc_id"], t=F.explode(F.array(docs["text"])))
 
 
-def groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fp and component_id (smallest doc_id of the group) of every document."""
+def _rooted(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """doc_id and fp of every document; fp, smallest doc_id and root fingerprint of its group for every fingerprint."""
     spark = docs.sparkSession
     rows = _plain(docs).select(F.col("d").alias("doc_id"), fingerprint(F.col("t"), shingle_words).alias("fp"))
     rows = materialise(spark, rows, "fingerprints")
     classes = materialise(spark, rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprint-classes")
     roots = components(near_pairs(classes.select("fp"), max_bits))
-    rooted = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    return rows, classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
+def groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """doc_id, fp and component_id (smallest doc_id of the group) of every document."""
+    rows, rooted = _rooted(docs, shingle_words, max_bits)
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(rooted.join(named, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, the one with the smallest id, with the columns it came with."""
-    chosen = groups(docs, shingle_words, max_bits).groupBy("component_id").agg(F.min(F.struct("doc_id", "fp")).alias("k"))
+    found, rooted = _rooted(docs, shingle_words, max_bits)
+    # By root: groups without any id, or with the same smallest id, are still different groups.
+    chosen = found.join(rooted.select("fp", "root"), "fp").groupBy("root").agg(F.min(F.struct("doc_id", "fp")).alias("k"))
     rows = _plain(docs).select("row", "d", fingerprint(F.col("t"), shingle_words).alias("f"))
     kept = rows.join(chosen, rows["f"].eqNullSafe(chosen["k.fp"]) & rows["d"].eqNullSafe(chosen["k.doc_id"]))
     first = F.row_number().over(Window.partitionBy("f", "d").orderBy("f"))

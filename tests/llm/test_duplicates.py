@@ -125,6 +125,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert simhash_dedup.keep_one(docs.limit(0)).count() == 0
 
 
+def test_groups_without_own_id_each_keep_one(spark):
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(4000)}" for _ in range(80)) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3] * 2] + [(7, t) for t in texts[3:] * 2]
+    kept = simhash_dedup.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_passages_inside_other_texts_are_found(spark):
     rng = random.Random(3)
     words = lambda n: [f"w{rng.randrange(20000)}" for _ in range(n)]
