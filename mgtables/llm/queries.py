@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mgtables.llm import decontamination, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash_dedup, substring_dedup, url_filters
+from mgtables.llm import (
+    decontamination, embedding_whitening, license_scan, line_dedup, merkle_manifest, packing, quality_rules, secret_scan,
+    setsketch_dedup, simhash_dedup, substring_dedup, url_filters,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +90,29 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat an earlier one, with the documents that keep it."""
     return substring_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked on copies of which some have lost their capital letters."""
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle_manifest.leaf_digest(*map(F.col, fields), lowered))
+    digest = merkle_manifest.leaf_digest(*map(F.col, fields), F.col("text"))
+    leaves = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("key"), digest.alias("digest"), altered.alias("altered"))
+    checked = merkle_manifest.audit(leaves.select("part", "key", "digest", F.coalesce("altered", "digest").alias("shown")))
+    return checked.select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), "verified",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading components of all of them, scaled to variance one."""
+    lines = embedding_whitening.whitened_components(_table(spark, data_dir, "embeddings"), "embedding")
+    return lines.select("row.vec_id", *[c for c in lines.columns if c != "row"])
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents with mostly the same word shingles, for every document."""
+    return setsketch_dedup.groups(_table(spark, data_dir, "documents"))
