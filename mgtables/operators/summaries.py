@@ -157,6 +157,11 @@ def parsed_taxonomy(taxonomy_lines: DataFrame, files: DataFrame, max_files: int
     return _parse_taxonomy(data.join(bound, "path", "inner"))
 
 
+def parsed_with_header(lines: DataFrame) -> DataFrame:
+    """Data lines parsed by the header of their file, which each carries in column ``header`` beside its ``kind``."""
+    return _parse_taxonomy(lines.select("*", *header_binding(F.col("header"), F.col("kind"))))
+
+
 def combined_taxonomy(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows of a combined LSU or SSU table, after any ``keys`` columns to carry."""
     return parsed.where(F.col("reason").isNull()).select(*keys, *TAXONOMY_COLUMNS)

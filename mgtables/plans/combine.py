@@ -257,6 +257,37 @@ def stage_by_kind(spark: SparkSession, taxonomy: DataFrame, functional: DataFram
     return parts
 
 
+def write_tables(
+    spark: SparkSession, parts: dict[str, DataFrame], out: str, stem: str, ordered: bool = False
+) -> tuple[list[tuple[str, int, int]], DataFrame]:
+    """Write each kind's staged lines as Parquet and CSV; returns the rows written of both, and the quarantined lines."""
+    quarantined = []
+    written = []
+    for kind in KINDS:
+        part = parts[kind]
+        if ordered:
+            part = part.orderBy("sample_ord", "line_no")
+        if kind in TAXONOMY_KINDS:
+            table = summaries.combined_taxonomy(part)
+            quarantined.append(summaries.taxonomy_quarantine(part).withColumn("kind", F.lit(kind)))
+        else:
+            table = summaries.combined_functional(part, kind)
+            quarantined.append(
+                summaries.functional_quarantine(part).drop("text").withColumn("kind", F.lit(kind))
+            )
+        pq = os.path.join(out, f"{stem}.{kind}.parquet")
+        n_parquet = write_parquet(table, pq)
+        # The CSV copy is read from the written Parquet; an ordered table is written
+        # from its sorted plan instead, since reading files back does not keep order.
+        n_csv = write_csv(table if ordered else spark.read.parquet(pq), os.path.join(out, f"{stem}.{kind}.csv"))
+        written.append((kind, n_parquet, n_csv))
+
+    q = quarantined[0]
+    for other in quarantined[1:]:
+        q = q.unionByName(other)
+    return written, q
+
+
 def run_combine(
     spark: SparkSession,
     data_dir: str | Tables,
@@ -303,31 +334,8 @@ def run_combine(
 
     parts = stage_by_kind(spark, *all_kinds_parsed(inp, resolution), staging)
 
-    quarantined = []
-    written = []
-    for kind in KINDS:
-        part = parts[kind]
-        if ordered:
-            part = part.orderBy("sample_ord", "line_no")
-        if kind in TAXONOMY_KINDS:
-            table = summaries.combined_taxonomy(part)
-            quarantined.append(summaries.taxonomy_quarantine(part).withColumn("kind", F.lit(kind)))
-        else:
-            table = summaries.combined_functional(part, kind)
-            quarantined.append(
-                summaries.functional_quarantine(part).drop("text").withColumn("kind", F.lit(kind))
-            )
-        pq = os.path.join(out, f"{stem}.{kind}.parquet")
-        n_parquet = write_parquet(table, pq)
-        # The CSV copy is read from the written Parquet; an ordered table is written
-        # from its sorted plan instead, since reading files back does not keep order.
-        n_csv = write_csv(table if ordered else spark.read.parquet(pq), os.path.join(out, f"{stem}.{kind}.csv"))
-        written.append((kind, n_parquet, n_csv))
-
-    q = quarantined[0]
-    for other in quarantined[1:]:
-        q = q.unionByName(other)
-    q.write.mode("overwrite").parquet(os.path.join(reports, "quarantine.parquet"))
+    written, quarantined = write_tables(spark, parts, out, stem, ordered)
+    quarantined.write.mode("overwrite").parquet(os.path.join(reports, "quarantine.parquet"))
 
     rows = spark.createDataFrame(written, "kind string, rows_written bigint, rows_csv bigint")
     coverage = inventory.samples_per_kind(resolution)

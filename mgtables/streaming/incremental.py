@@ -84,14 +84,21 @@ def read_incremental_table(spark: SparkSession, output_dir: str, kind: str) -> D
     return spark.read.parquet(path).select(*cols)
 
 
+def line_table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a staged line table from, and the pattern of its file names.
+
+    Spark writes a table as a folder of part files; a single file is picked out of the data folder instead.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    is_folder = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory()
+    return (f"{data_dir}/{name}.parquet", "*.parquet") if is_folder else (data_dir, f"{name}*.parquet")
+
+
 def incremental_combined_ips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ips table's stream over all lines present now and return the table."""
     out = output_dir or fresh_output_dir(spark, "incremental-ips")
     files = chosen_files_table(spark, data_dir, "ips")
-    # Spark writes a table as a folder of part files; a single file is picked out of the data folder instead.
-    table = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/summary_lines.parquet")
-    is_folder = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory()
-    source, names = (f"{data_dir}/summary_lines.parquet", "*.parquet") if is_folder else (data_dir, "summary_lines*.parquet")
+    source, names = line_table_files(spark, data_dir, "summary_lines")
     query = start_incremental_table(spark, source, files, "ips", out, file_glob=names)
     query.awaitTermination()
     if query.exception() is not None:
