@@ -197,7 +197,7 @@ def order_nodes(rendered: DataFrame, generated: DataFrame) -> DataFrame:
                  F.when(rank < 0, F.lit("")).otherwise(F.col("ordinal")).alias("asc"),
                  F.when(rank < 0, F.col("ordinal")).otherwise(F.lit("")).alias("desc")).alias("sort_key"),
     )
-    credited = F.when(F.col("_creator").isNull(), F.col("json")).otherwise(_with_member(F.col("json"), "creator", F.col("_creator")))
+    credited = F.when(F.col("_creator").isNull(), F.col("json")).otherwise(set_members(F.col("json"), {"creator": F.col("_creator")}))
     tmpl = rendered.join(references, ["run_id", "node_id"], "left").select(
         "run_id", "node_id", F.lit("template").alias("kind"), credited.alias("json"),
         F.struct(F.col("node_pos").alias("pos"), F.lit(0).alias("side"), F.lit(1).alias("dir"),
@@ -221,8 +221,8 @@ def collect_parts(generated: DataFrame, rendered: DataFrame) -> DataFrame:
     new = generated.select("run_id", parent.alias("parent"), "node_id").where(F.col("parent").isNotNull())
     existing = rendered.where(F.col("node_id").isin(ROOT_ID, FUNCTIONAL_ID)).select(
         "run_id", F.col("node_id").alias("parent"),
-        F.explode_outer(F.from_json(F.get_json_object("json", "$.hasPart"), "array<struct<`@id`:string>>")).alias("_p"),
-    ).select("run_id", "parent", F.col("_p.@id").alias("node_id")).where(F.col("node_id").isNotNull())
+        F.explode(part_ids(F.col("json"))).alias("node_id"),
+    )
     parents = rendered.where(F.col("node_id").isin(ROOT_ID, FUNCTIONAL_ID, SEQUENCE_CATEGORISATION_ID)).select(
         "run_id", F.col("node_id").alias("parent")
     )
@@ -234,24 +234,36 @@ def collect_parts(generated: DataFrame, rendered: DataFrame) -> DataFrame:
 
 def _with_parts(json_text: F.Column, parts: F.Column) -> F.Column:
     """Node JSON with its ``hasPart`` replaced by ``parts`` (added when absent)."""
-    return _with_member(json_text, "hasPart", F.to_json(F.transform(parts, lambda x: F.struct(x.alias("@id")))))
+    return set_members(json_text, {"hasPart": F.to_json(F.transform(parts, lambda x: F.struct(x.alias("@id"))))})
+
 
+def set_members(json_text: F.Column, members: dict[str, F.Column]) -> F.Column:
+    """An object's JSON text with top-level ``members`` (JSON texts) set; a null one is taken out.
 
-# A JSON string, and a flat list or object whose strings may hold any bracket.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT_VALUE = rf'(?:\[(?:[^\]"]++|{_STRING})*+\]|\{{(?:[^}}"]++|{_STRING})*+\}}|{_STRING})'
+    The object is edited as a value, so members of the same name in nested objects keep theirs. Text that is no object stays
+    as it is.
+    """
+    old = F.try_variant_get(F.try_parse_json(json_text), "$", "map<string,variant>")
+    kept = F.map_filter(old, lambda name, _: ~name.isin(*members))
+    new = F.map_from_arrays(F.array(*[F.lit(name) for name in members]), F.array(*[F.parse_json(value) for value in members.values()]))
+    return F.coalesce(F.to_json(F.map_concat(kept, F.map_filter(new, lambda _, value: value.isNotNull()))), json_text)
 
 
-def _with_member(json_text: F.Column, key: str, value: F.Column) -> F.Column:
-    """An object's JSON text with member ``key`` set to ``value`` (JSON text), as plain text whatever it holds."""
-    old = F.regexp_extract(json_text, rf'"{key}"\s*:\s*{_FLAT_VALUE}', 0)
-    new = F.concat(F.lit(f'"{key}": '), value)
-    return F.when(old != "", F.replace(json_text, old, new)).otherwise(_appended(json_text, new))
+def part_ids(json_text: F.Column) -> F.Column:
+    """Ids that a node's own ``hasPart`` names, as a list of references, a single one, or plain ids."""
+    node = F.try_parse_json(json_text)
+    listed = F.coalesce(F.try_variant_get(node, "$.hasPart", "array<variant>"), F.array(F.try_variant_get(node, "$.hasPart", "variant")))
+    ids = F.transform(listed, lambda part: F.coalesce(F.try_variant_get(part, "$['@id']", "string"), F.try_variant_get(part, "$", "string")))
+    return F.filter(ids, lambda i: i.isNotNull())
 
 
-def _appended(json_text: F.Column, members: F.Column) -> F.Column:
-    """A non-empty object's JSON text with more members at its end."""
-    return F.concat(F.regexp_replace(json_text, r"\s*\}\s*$", ""), F.lit(", "), members, F.lit("}"))
+def finished_nodes(ordered: DataFrame, parts: DataFrame) -> DataFrame:
+    """The nodes of each run's graph as they stand in its document: ``run_id, node_id, sort_key, json``."""
+    with_parts = ordered.join(parts.withColumnRenamed("parent", "node_id"), ["run_id", "node_id"], "left")
+    node = F.when(F.col("parts").isNotNull() & (F.col("kind") == "template"), _with_parts(F.col("json"), F.col("parts"))).otherwise(
+        F.col("json")
+    )
+    return with_parts.select("run_id", "node_id", "sort_key", node.alias("json"))
 
 
 def crate_documents(ordered: DataFrame, parts: DataFrame, context_json: str) -> DataFrame:
@@ -260,11 +272,7 @@ def crate_documents(ordered: DataFrame, parts: DataFrame, context_json: str) ->
     ``dangling_parts`` lists the ``hasPart`` ids (sorted) that name no node of the
     run's graph; a complete document has none.
     """
-    with_parts = ordered.join(parts.withColumnRenamed("parent", "node_id"), ["run_id", "node_id"], "left")
-    node = F.when(F.col("parts").isNotNull() & (F.col("kind") == "template"), _with_parts(F.col("json"), F.col("parts"))).otherwise(
-        F.col("json")
-    )
-    nodes = with_parts.select("run_id", "sort_key", node.alias("json"))
+    nodes = finished_nodes(ordered, parts)
     per_run = nodes.groupBy("run_id").agg(F.collect_list(F.struct("sort_key", "json")).alias("_nodes"))
     graph = F.array_join(F.transform(F.array_sort("_nodes", _node_order), lambda x: x["json"]), ", ")
     doc = F.concat(F.lit('{"@context": '), F.lit(context_json), F.lit(', "@graph": ['), graph, F.lit("]}"))
@@ -298,6 +306,51 @@ def document_issues(documents: DataFrame, rendered: DataFrame) -> DataFrame:
     )
 
 
+#: Follows ``hasPart`` in all runs at once, a row for each run and step: from the root on in ``reached``, while ``looped`` loses
+#: every node that has no part or no parent left in it. Both settle after as many steps as parts are nested.
+_WALK = """
+WITH RECURSIVE walk MAX RECURSION LEVEL 100000 AS (
+  SELECT run_id, parts, array(:root) AS reached, map_keys(parts) AS looped, true AS moved FROM {graphs}
+  UNION ALL
+  SELECT run_id, parts, more, fewer, size(more) > size(reached) OR size(fewer) < size(looped)
+  FROM (
+    SELECT *,
+      array_distinct(concat(reached, flatten(transform(reached, n -> coalesce(parts[n], array()))))) AS more,
+      filter(looped, n -> arrays_overlap(parts[n], looped) AND exists(looped, m -> array_contains(parts[m], n))) AS fewer
+    FROM walk WHERE moved
+  )
+)
+SELECT run_id, parts, reached, looped FROM walk WHERE NOT moved
+"""
+
+
+def graph_issues(nodes: DataFrame) -> DataFrame:
+    """Faults of each run's graph along ``hasPart``: ``run_id, fault, node_id``.
+
+    ``unreached``: a file or folder of the crate that is no part of the root, however deep. ``missing_node``: a part that names no
+    node. ``cycle``: a node that is part of itself through others, or lies between two such rings. ``nodes`` has ``run_id,
+    node_id, json``; a run without a root node reaches nothing.
+    """
+    spark = nodes.sparkSession
+    # Runs, not nodes, are the rows of the walk; their number is no error.
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    inside = ~F.col("node_id").rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
+    kind = F.try_variant_get(F.try_parse_json("json"), "$['@type']", "string")
+    held = nodes.where(F.col("node_id").isNotNull()).select("run_id", "node_id", part_ids(F.col("json")).alias("parts"), (inside & kind.isin("File", "Dataset")).alias("data"))
+    held = held.groupBy("run_id", "node_id").agg(F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"), F.bool_or("data").alias("data"))
+    entries = F.collect_list(F.struct("node_id", "parts"))
+    graphs = held.groupBy("run_id").agg(F.map_from_entries(entries).alias("parts"), F.collect_list(F.when(F.col("data"), F.col("node_id"))).alias("data"))
+    walked = spark.sql(_WALK, {"root": ROOT_ID}, graphs=graphs.select("run_id", "parts")).join(graphs.select("run_id", "data"), "run_id")
+    named = F.array_distinct(F.flatten(F.map_values("parts")))
+    faults = {
+        "unreached": F.array_except("data", F.when(F.map_contains_key("parts", ROOT_ID), F.col("reached")).otherwise(F.array().cast("array<string>"))),
+        "missing_node": F.array_except(named, F.map_keys("parts")),
+        "cycle": F.col("looped"),
+    }
+    found = F.explode(F.create_map(*[x for fault, ids in faults.items() for x in (F.lit(fault), ids)])).alias("fault", "ids")
+    return walked.select("run_id", found).select("run_id", "fault", F.explode("ids").alias("node_id"))
+
+
 def _node_order(a: F.Column, b: F.Column) -> F.Column:
     ka, kb = a["sort_key"], b["sort_key"]
 
@@ -345,18 +398,8 @@ def attach_download_links(nodes: DataFrame, checksums: DataFrame, base: str) ->
 
 
 def set_string_fields(json_text: F.Column, fields: dict[str, F.Column]) -> F.Column:
-    """A flat JSON object's text with string ``fields`` set: old values removed, new ones appended."""
-    text = json_text
-    for key in fields:
-        member = rf'"{key}"\s*:\s*"(?:[^"\\]|\\.)*"'
-        # Drop the member with the comma before it, or (when it comes first) the one after it.
-        text = F.regexp_replace(text, rf"\s*,\s*{member}", "")
-        text = F.regexp_replace(text, rf"{member}\s*,?\s*", "")
-    added = F.concat_ws(", ", *[F.concat(F.lit(f'"{k}": '), json_escaped_string(v)) for k, v in fields.items()])
-    empty = text.rlike(r"^\s*\{\s*\}\s*$")
-    return F.when(empty, F.concat(F.lit("{"), added, F.lit("}"))).otherwise(
-        _appended(text, added)
-    )
+    """A JSON object's text with string ``fields`` set; a null one is taken out."""
+    return set_members(json_text, {name: F.when(value.isNotNull(), json_escaped_string(value)) for name, value in fields.items()})
 
 
 def json_escaped_string(c: F.Column) -> F.Column:

@@ -148,6 +148,12 @@ def crate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crates(spark, data_dir).documents()
 
 
+def crate_graph_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes that a run's root doesn't reach, parts that name no node, and cycles."""
+    crates = Crates(spark, data_dir)
+    return K.graph_issues(K.finished_nodes(crates.ordered(), crates.parts()))
+
+
 def read_checksums(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
     """MD5 and byte size of every prepared crate file, from its sidecar or its content."""
     inp = data_dir if isinstance(data_dir, Tables) else Inputs(spark, data_dir)

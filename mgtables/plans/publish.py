@@ -56,7 +56,9 @@ def run_publish_crates(
     files = linked.where(K.is_crate_file("node_id", "json")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_files"), F.count_if("missing_checksum").alias("n_unlinked")
     )
-    status = stored(publication_status(p.table("run_settings"), p.runs(), p.resolved(), problems, files), "status")
+    # Faults of the document are reported and hold nothing back.
+    blocking = problems.where(F.col("check") != "document")
+    status = stored(publication_status(p.table("run_settings"), p.runs(), p.resolved(), blocking, files), "status")
 
     published = status.where(F.col("status") == "published").select("run_id", "source_mat_id")
     uploads = C.upload_manifest(p.manifest(), p.layout(with_sequences), p.resolved())
