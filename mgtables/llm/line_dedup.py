@@ -5,7 +5,10 @@ segments; two near lines share at least one of them, shifted by at most the edit
 by its segments and probes the index, for each shorter length in reach, with just the substrings where that segment can
 lie. Candidates are verified with an edit distance that keeps a diagonal band of the table in the bits of one number.
 
-A line goes if an earlier line (by doc_id, then line number) is equal or near. Lines under ``min_chars`` characters
+A line goes if an earlier line (by doc_id, then line number) that stays is equal or near. So whatever goes, a line like it is
+still there, and no two near lines both stay. Where very many lines share a segment, such as lines that differ in a number,
+they are first compared with the earliest of them; only those unlike it meet each other, and their edit distance is taken
+within the join. Should that earliest line go itself, the lines that were like it are looked at again. Lines under ``min_chars`` characters
 are compared for equality only, as a few edits make another line of them. Lines without a letter or digit stay: they
 are blank or shape the text.
 
@@ -36,6 +39,8 @@ class LineSettings:
     max_edits: int = 2
     #: Shortest line that is compared for near copies; exact ones are found at any length.
     min_chars: int = 30
+    #: Lines with a common segment that are compared in pairs; of more, most are compared with the earliest only.
+    paired_key: int = 64
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -147,36 +152,98 @@ def distinct_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     )
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Pairs of different lines (x, y, each a struct that starts with its first place) as (earlier, later), each once."""
+    return pairs.select(F.least("x", "y").alias("earlier"), F.greatest("x", "y").alias("later")).distinct()
+
+
+def _near(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """The pairs (earlier, later) within ``max_edits`` edits."""
+    both = pairs.withColumn("a", F.col("earlier.line_hash")).withColumn("b", F.col("later.line_hash"))
+    both = both.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    return both.where(edit_distance(F.col("line_a"), F.col("line_b"), settings.max_edits) <= settings.max_edits).select("earlier", "later")
+
+
+def _near_in_crowd(members: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """Links under crowded keys: to the earliest line of each key, and between lines unlike it."""
+    edits = settings.max_edits
+    leaders = members.groupBy("key").agg(F.min("line").alias("leader"))
+    led = members.join(leaders, "key").where("line.line_hash <> leader.line_hash")
+    to_leader = led.where(letters_apart(F.col("letters"), F.col("leader.letters")) <= 2 * edits).select(F.col("line").alias("x"), F.col("leader").alias("y"))
+    near_leader = materialise(members.sparkSession, _near(_ordered(to_leader), texts, settings), "near-earliest")
+    like = near_leader.select(F.col("earlier.line_hash").alias("l"), F.col("later.line_hash").alias("h"))
+    rest = led.join(like, (F.col("leader.line_hash") == F.col("l")) & (F.col("line.line_hash") == F.col("h")), "left_anti")
+    rest = rest.withColumn("line_hash", F.col("line.line_hash")).join(texts.toDF("line_hash", "t"), "line_hash").select("key", "i", "line", "letters", "t")
+    one = rest.where(F.col("i") <= edits).select("key", F.col("line").alias("x"), F.col("letters").alias("u"), F.col("t").alias("s"))
+    other = rest.select("key", F.col("line").alias("y"), F.col("letters").alias("v"), "t")
+    close = (letters_apart(F.col("u"), F.col("v")) <= 2 * edits) & (edit_distance(F.col("s"), F.col("t"), edits) <= edits)
+    return near_leader.union(_ordered(one.join(other, "key").where((F.col("x.line_hash") != F.col("y.line_hash")) & close)))
+
+
+def _settled(links: DataFrame) -> DataFrame:
+    """The lines that go, each with the earliest line like it that stays: columns line_hash and near.
+
+    In each round, lines without an earlier undecided line like them stay, and lines like these go.
+    """
+    spark = links.sparkSession
+    slim = links.select(F.col("earlier.line_hash").alias("e"), F.col("later.line_hash").alias("l"), F.col("earlier.first").alias("at"))
+    gone, open_links = None, slim.select("e", "l")
+    while not open_links.isEmpty():
+        waiting = open_links.select(F.col("l").alias("e")).distinct()
+        out = materialise(spark, open_links.join(waiting, "e", "left_anti").select("l").distinct(), "lines-gone")
+        gone = out if gone is None else gone.union(out)
+        left = open_links.join(out, "l", "left_anti").join(out.select(F.col("l").alias("e")), "e", "left_anti")
+        open_links = materialise(spark, left, "lines-open")
+    if gone is None:
+        return slim.select(F.col("l").alias("line_hash"), F.col("at").alias("near")).where("false")
+    stays = slim.join(gone.select(F.col("l").alias("e")), "e", "left_anti")
+    return stays.join(gone, "l", "left_semi").groupBy(F.col("l").alias("line_hash")).agg(F.min("at").alias("near"))
+
+
 def near_lines(docs: DataFrame, distinct: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Pairs of hashes of distinct lines within ``max_edits`` edits: columns a and b."""
-    # Dealt out by key once; both sides of the join read the same shuffle. Copies of a text with other words in them
-    # share many segments; their letters tell them apart within the join.
+    """The distinct lines that go for a near one: line_hash, and the first place ``near`` of the earliest such line that stays."""
+    spark, edits = docs.sparkSession, settings.max_edits
+    # Dealt out by key once; all that follows reads the same shuffle. Copies of a text with other words in them share many
+    # segments; their letters tell them apart within the join.
+    line = F.struct("first", "line_hash", "letters").alias("line")
     keys = distinct.select("line_hash", "letters", F.posexplode("keys").alias("i", "key")).repartition("key")
+    crowded = keys.where(F.col("i") <= edits).groupBy("key").count().where(F.col("count") > settings.paired_key).select("key")
+    crowded = bounded_broadcast(materialise(spark, crowded, "crowded-keys"))
+    few = keys.join(crowded, "key", "left_anti")
     found = (
-        keys.where(F.col("i") <= settings.max_edits).select("key", F.col("line_hash").alias("x"), F.col("letters").alias("u"))
-        .join(keys.select("key", F.col("line_hash").alias("y"), F.col("letters").alias("v")), "key")
-        .where((F.col("x") != F.col("y")) & (letters_apart(F.col("u"), F.col("v")) <= 2 * settings.max_edits))
+        few.where(F.col("i") <= edits).select("key", F.col("line_hash").alias("x"), F.col("letters").alias("u"))
+        .join(few.select("key", F.col("line_hash").alias("y"), F.col("letters").alias("v")), "key")
+        .where((F.col("x") != F.col("y")) & (letters_apart(F.col("u"), F.col("v")) <= 2 * edits))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     )
-    found = materialise(docs.sparkSession, found, "line-candidates")
-    wanted = found.select(F.col("a").alias("line_hash")).union(found.select("b")).distinct()
+    found = materialise(spark, found, "line-candidates")
+    members = distinct.select(line, "letters", F.posexplode("keys").alias("i", "key")).join(crowded, "key", "left_semi")
+    members = materialise(spark, members, "crowded-lines")
+    wanted = found.select(F.col("a").alias("line_hash")).union(found.select("b")).union(members.select("line.line_hash")).distinct()
     texts = _lines(docs).where(F.col("size") >= settings.min_chars).join(bounded_broadcast(wanted), "line_hash", "left_semi").groupBy("line_hash").agg(F.first("line").alias("line"))
-    texts = materialise(docs.sparkSession, texts, "candidate-lines")
-    both = found.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.where(edit_distance(F.col("line_a"), F.col("line_b"), settings.max_edits) <= settings.max_edits).select("a", "b")
+    texts = materialise(spark, texts, "candidate-lines")
+
+    side = lambda hashed, name: distinct.select(F.col("line_hash").alias(hashed), line.alias(name))
+    pairs = _ordered(found.join(side("a", "x"), "a").join(side("b", "y"), "b"))
+    links = materialise(spark, _near(pairs, texts, settings), "near-lines")
+    while True:
+        if not members.isEmpty():
+            links = links.union(materialise(spark, _near_in_crowd(members, texts, settings), "near-lines"))
+        gone = materialise(spark, _settled(links), "lines-settled")
+        # Where a key's earliest line went, those that were only compared with it still have to meet each other.
+        leaders = members.groupBy("key").agg(F.min("line").alias("leader")).withColumn("line_hash", F.col("leader.line_hash"))
+        again = leaders.join(gone, "line_hash", "left_semi").select("key")
+        left = members.join(again, "key", "left_semi").withColumn("line_hash", F.col("line.line_hash")).join(gone, "line_hash", "left_anti")
+        members = materialise(spark, left.drop("line_hash"), "crowded-lines")
+        if members.isEmpty():
+            return gone
 
 
 def _repeats(docs: DataFrame, settings: LineSettings) -> DataFrame:
     """The place ``at`` of every line that goes, the place ``kept`` of the earlier line that it repeats, and ``exact``."""
     distinct = materialise(docs.sparkSession, distinct_lines(docs, settings), "distinct-lines")
-    firsts = distinct.select("line_hash", "first")
-    links = near_lines(docs, distinct, settings)
-    links = materialise(docs.sparkSession, links.unionAll(links.select("b", "a")), "near-lines")
-    earlier = (
-        links.join(firsts.toDF("a", "at_a"), "a").join(firsts.toDF("b", "at_b"), "b").where("at_b < at_a")
-        .groupBy("a").agg(F.min("at_b").alias("near"))
-    )
-    known = distinct.select("line_hash", "first", "n").join(earlier.withColumnRenamed("a", "line_hash"), "line_hash", "left").where("n > 1 or near is not null")
+    near = near_lines(docs, distinct, settings)
+    known = distinct.select("line_hash", "first", "n").join(near, "line_hash", "left").where("n > 1 or near is not null")
     places = _lines(docs).select("line_hash", "at")
     gone = places.join(known, "line_hash").where("near is not null or at > first")
     return gone.select("at", F.coalesce("near", "first").alias("kept"), F.col("near").isNull().alias("exact"))

@@ -56,16 +56,37 @@ def test_near_lines_equal_all_pairs(spark):
     bases = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(30, 60))) for _ in range(12)]
     lines = [changed(rng, b, n) for b in bases for n in (0, 0, 1, 1, 2, 2, 3)] + ["short"] * 3
     docs = spark.createDataFrame([(i, "\n".join(lines[4 * i : 4 * i + 4])) for i in range(22)], "doc_id long, text string")
-    places, keep = [(i // 4, i % 4) for i in range(len(lines))], {}
+    places, keep, stay = [(i // 4, i % 4) for i in range(len(lines))], {}, []
     for n, line in enumerate(lines):
-        near = [places[lines.index(o)] for o in set(lines[:lines.index(line)]) if min(len(o), len(line)) >= 30 and o != line and edits(o, line) <= 2]
+        near = [places[lines.index(o)] for o in stay if min(len(o), len(line)) >= 30 and o != line and edits(o, line) <= 2]
         first = places[lines.index(line)]
         if near or places[n] > first:
             keep[places[n]] = min(near) if near else first
+        elif line not in stay:
+            stay.append(line)
     got = {(r.doc_id, r.line_no): (r.kept_doc_id, r.kept_line_no) for r in line_dedup.repeated_lines(docs).collect()}
     assert got == keep
 
 
+@pytest.mark.parametrize("paired_key", [64, 2])
+def test_a_line_goes_only_for_one_that_stays(spark, paired_key):
+    # Chains of changed lines, and lines that differ in numbers and words only.
+    rng = random.Random(13)
+    base = "this line of text is long enough to be compared with others"
+    chain = [base]
+    for _ in range(12):
+        chain.append(changed(rng, chain[-1], 2))
+    counted = [f"page {n} of {m} of the yearly report of this made-up office" for n in range(1, 40, 3) for m in (99, 100, 207)]
+    worded = [base.replace("others", "".join(rng.choice("others") for _ in range(6))) for _ in range(40)]
+    lines = chain + counted + worded
+    rng.shuffle(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.kept_doc_id for r in line_dedup.repeated_lines(docs, line_dedup.LineSettings(paired_key=paired_key)).collect()}
+    assert all(kept not in got and kept < gone and edits(lines[kept], lines[gone]) <= 2 for gone, kept in got.items())
+    stay = [i for i in range(len(lines)) if i not in got]
+    assert all(edits(lines[i], lines[j]) > 2 for i in stay for j in stay if i < j)
+
+
 def test_dropping_lines_keeps_the_rest(spark):
     line = "a line of more than thirty characters"
     rows = [(1, f"{line}\nshort\nshort", "a"), (2, f"own\n{line}\n{line}", "b"), (2, f"own\n{line}\n{line}", "b"), (None, None, "c"), (3, "", "d"), (4, line + "!", "e")]
