@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialise
+
 PLACEHOLDER = r"\{[A-Za-z_][A-Za-z0-9_]*\}"
 ROOT_ID = "./"
 FUNCTIONAL_ID = "./functional-annotation/"
@@ -340,6 +342,8 @@ def graph_issues(nodes: DataFrame) -> DataFrame:
     held = held.groupBy("run_id", "node_id").agg(F.array_distinct(F.flatten(F.collect_list("parts"))).alias("parts"), F.bool_or("data").alias("data"))
     entries = F.collect_list(F.struct("node_id", "parts"))
     graphs = held.groupBy("run_id").agg(F.map_from_entries(entries).alias("parts"), F.collect_list(F.when(F.col("data"), F.col("node_id"))).alias("data"))
+    # Stored, as every step of the walk would otherwise start from the tables behind it.
+    graphs = materialise(spark, graphs, "crate-graphs")
     walked = spark.sql(_WALK, {"root": ROOT_ID}, graphs=graphs.select("run_id", "parts")).join(graphs.select("run_id", "data"), "run_id")
     named = F.array_distinct(F.flatten(F.map_values("parts")))
     faults = {

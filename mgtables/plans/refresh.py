@@ -4,7 +4,7 @@ A refreshed table is a folder of deliveries. Each run of the job reads only the
 files that changed, adds their rows as one more delivery, and then records in
 ``deliveries`` which sample keys it brought. A reader takes each key's rows from the last
 delivery that names the key, so new rows stand in place of former ones while the rows of
-unchanged samples are neither read nor written. A job that stops before its record
+unchanged samples are neither read nor written. ``compact`` merges what many deliveries have left. A job that stops before its record
 leaves rows that no reader sees, and can simply be run again.
 """
 
@@ -66,14 +66,26 @@ def add_delivery(spark: SparkSession, inp: Inputs | Tables, files: DataFrame, ta
     return spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(tables_dir, "deliveries")).where(F.col("delivery") == delivery)
 
 
+def current_deliveries(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """The record of each sample key's last delivery of a kind."""
+    record = spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(tables_dir, "deliveries")).where(F.col("kind") == kind)
+    last = F.max_by(F.struct(*record.columns), "delivery").alias("last")
+    return record.groupBy("run_id").agg(last).select("last.*")
+
+
+def _current_rows(spark: SparkSession, tables_dir: str, kind: str, current: DataFrame) -> DataFrame:
+    """Rows of the current deliveries with their ``run_id``; no file of another delivery is read."""
+    # One name for each refresh since the last compaction.
+    names = [r.delivery for r in current.select("delivery").distinct().collect()]
+    rows = spark.read.parquet(os.path.join(tables_dir, kind)).where(F.col("delivery").isin(names))
+    return rows.join(bounded_broadcast(current.select("run_id", "delivery")), ["run_id", "delivery"]).drop("delivery")
+
+
 def read_refreshed_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """A combined table as it stands: each sample key's rows from the last delivery that names it."""
     if kind not in KINDS:
         raise ValueError(f"not a summary kind: {kind}")
-    record = spark.read.schema(DELIVERY_SCHEMA).parquet(os.path.join(tables_dir, "deliveries")).where(F.col("kind") == kind)
-    current = record.groupBy("run_id").agg(F.max("delivery").alias("delivery"))
-    rows = spark.read.parquet(os.path.join(tables_dir, kind))
-    return rows.join(bounded_broadcast(current), ["run_id", "delivery"]).drop("run_id", "delivery")
+    return _current_rows(spark, tables_dir, kind, current_deliveries(spark, tables_dir, kind)).drop("run_id")
 
 
 def run_refresh(

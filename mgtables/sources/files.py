@@ -16,11 +16,15 @@ from ..operators.ranking import sequence
 from ..session import materialise
 
 
+#: Cells that mean "no value" in a sheet.
+NO_VALUE = ("NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
+
+
 def read_sheet(spark: SparkSession, paths, drop_index: bool = False, batch_number: int | None = None) -> DataFrame:
     """Headed CSV sheet, every column as text, plus ``row_ord`` in sheet order.
 
     Sheets are read as text because inference turns a batch label such as ``001``
-    into a number. ``row_ord`` keeps sheet order, which first-wins and last-wins
+    into a number. Empty cells and those in ``NO_VALUE`` are null. ``row_ord`` keeps sheet order, which first-wins and last-wins
     rules depend on: files are ordered by name and lines by position, and rows are
     numbered by a distributed range sort rather than a window over one task.
     """
@@ -38,6 +42,8 @@ def read_sheet(spark: SparkSession, paths, drop_index: bool = False, batch_numbe
     df = df.withColumn("_pos", F.monotonically_increasing_id())
     if drop_index:
         df = df.drop(df.columns[0])
+    cells = [c for c in df.columns if c not in ("_file", "_pos")]
+    df = df.select("_file", "_pos", *[F.when(~df[f"`{c}`"].isin(*NO_VALUE), df[f"`{c}`"]).alias(c) for c in cells])
     df = sequence(df, ["_file", "_pos"], name="_seq")
     df = df.withColumn("row_ord", F.col("_seq") - 1).drop("_file", "_pos", "_seq")
     if batch_number is not None:

@@ -3,7 +3,7 @@
 import gzip
 import json
 
-from mgtables.sources.files import read_archive_list, read_batch_sheets, read_chunked_table, read_file_reports, read_text_lines
+from mgtables.sources.files import read_archive_list, read_batch_sheets, read_chunked_table, read_file_reports, read_sheet, read_text_lines
 
 
 def test_batch_sheets_stack_by_name_and_keep_text(spark, tmp_path):
@@ -97,3 +97,10 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     expected = {(name, n, line) for name, lines in bodies.items() for n, line in enumerate(lines, 1)}
     assert len(got) == len(expected)
     assert {(r.path.rsplit("/", 1)[-1], r.line_no, r.text) for r in got} == expected
+
+
+def test_sheet_cells_without_a_value_are_null(spark, tmp_path):
+    path = tmp_path / "sheet.csv"
+    path.write_text('a.b,reads\nNA,1\n"x, NA",n/a\n,NaN\nNAME,0\n')
+    rows = read_sheet(spark, str(path)).orderBy("row_ord").collect()
+    assert [(r["a.b"], r["reads"]) for r in rows] == [(None, "1"), ("x, NA", None), (None, None), ("NAME", "0")]
