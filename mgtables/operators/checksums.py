@@ -26,6 +26,9 @@ SIDECAR_MD5 = (
     r"(?m)^outs:[ \t]*\r?\n[ \t]*-[ \t]++(?:(?!-|md5:)[^\n]*+\n[ \t]++)*+"
     r"md5:[ \t]*['\"]?([0-9a-fA-F]{32})['\"]?[ \t]*\r?$"
 )
+# The whole first entry under ``outs``, and the byte size that it names.
+SIDECAR_ENTRY = r"(?m)^outs:[ \t]*\r?\n([ \t]*-[ \t][^\n]*+(?:\n[ \t]++(?!-)[^\n]*+)*+)"
+ENTRY_SIZE = r"(?m)^[ \t]*(?:-[ \t]+)?size:[ \t]*([0-9]+)[ \t]*\r?$"
 # MD5 of zero bytes: the checksum of every empty file.
 EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
 
@@ -62,13 +65,19 @@ def _below(path: F.Column, root: str) -> F.Column:
     return F.when(path.startswith(root + "/"), path.substr(F.lit(len(root) + 2), F.length(path)))
 
 
-def sidecar_md5(sidecars: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
-    """``rel_path, md5`` of every file whose sidecar (``path, text``) names a checksum."""
+def stored_files(sidecars: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
+    """``rel_path, md5, size`` of every file whose sidecar (``path, text``) names a checksum; the size may be null."""
     data_path = F.regexp_replace("path", r"\.dvc$", "")
-    named = sidecars.select(_below(data_path, root).alias("rel_path"), md5_of_sidecar(F.col("text")).alias("md5"))
+    size = F.regexp_extract(F.regexp_extract("text", SIDECAR_ENTRY, 1), ENTRY_SIZE, 1).try_cast("bigint")
+    named = sidecars.select(_below(data_path, root).alias("rel_path"), md5_of_sidecar(F.col("text")).alias("md5"), size.alias("size"))
     return named.where(F.col("rel_path").isNotNull() & F.col("md5").isNotNull())
 
 
+def sidecar_md5(sidecars: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
+    """``rel_path, md5`` of every file whose sidecar (``path, text``) names a checksum."""
+    return stored_files(sidecars, root).select("rel_path", "md5")
+
+
 def content_md5(contents: DataFrame, root: str = PREPARED_ROOT) -> DataFrame:
     """``rel_path, md5`` of every file whose content (``path, content``) is at hand."""
     hashed = contents.select(_below(F.col("path"), root).alias("rel_path"), F.md5(F.col("content").cast("binary")).alias("md5"))
