@@ -1,12 +1,15 @@
-"""Finds licence notices in texts by MinHash bands over overlapping windows and exact shingle containment.
+"""Finds licence notices and texts by MinHash bands over overlapping windows and exact shingle containment.
 
 Texts and templates are compared as words without case and punctuation, in shingles of five words. Windows of twice a
 template's size, each half overlapping the next, cover every place where the template can stand. A template is looked
 up for a window if they agree in any of ``BANDS`` MinHash values; a window that holds it whole shares at least a quarter
-of its shingles, which gives a chance of over 99.8 percent. The match then counts if the window contains at least 80
-percent of the template's shingles.
+of its shingles, which gives a chance of over 99.8 percent. The match then counts if the place contains at least 80
+percent of the template's shingles. Every text is searched on its own, whatever stands beside it in the table.
 
-Defined results: null and empty texts hold no notice. Templates of fewer than five words are not searched for.
+Defined results: a template that stands several times in a text is found each time. Where templates overlap by more than
+half, as a short notice within a whole licence or two versions of one licence, the one with more shingles in the text
+counts. Repeated rows give repeated results. Null and empty texts and empty tables hold no notice. Templates of fewer
+than five words are not searched for, and shingles that a template itself repeats are not compared.
 """
 
 from __future__ import annotations
@@ -41,12 +44,52 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
 ]
 
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Whole licences by identifier, without their copyright lines.
+LICENSES = [
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+        this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED
+        "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+        FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED
+        "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+        OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+]
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Odd multipliers, one for each MinHash value.
 _MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 63, BANDS, "uint64") * np.uint64(2) + np.uint64(1)
@@ -66,71 +109,106 @@ def _hashed(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(hash, words), "int64", len(words)).view("uint64")
 
 
+def _levels(lengths: np.ndarray, last: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window step: the first shingle of each block, the blocks that the next one continues, and every second block.
+
+    Blocks are counted from the start of each text and never hold shingles of two texts.
+    """
+    ends = np.cumsum(lengths)
+    first = np.arange(int(ends[-1]))
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    place, step = first - (ends - lengths)[text], 1
+    while step <= last:
+        even = np.flatnonzero(place % 2 == 0)
+        yield step, first, np.flatnonzero(text[1:] == text[:-1]), even
+        first, text, place, step = first[even], text[even], place[even] // 2, 2 * step
+
+
 class Templates:
     """Templates by window size, with their MinHash values. Word hashes hold within one process only."""
 
     def __init__(self, notices: list[tuple[str, str]]):
-        self.sets, self.names = [], []
+        self.names, self.sets, self.ranks = [], [], []
         self.by_step = defaultdict(lambda: [defaultdict(list) for _ in range(BANDS)])
         for name, text in notices:
             shingles = _shingles(_hashed(tokens(text)))
-            if not len(shingles):
+            values, ranks, counts = np.unique(shingles, return_index=True, return_counts=True)
+            if not (counts == 1).any():
                 continue
             step = LEAST_STEP
             while step < len(shingles):
                 step *= 2
             for k, m in enumerate(_MULTIPLIERS):
-                self.by_step[step][k][int((shingles * m).min())].append(len(self.sets))
-            self.sets.append(np.unique(shingles))
+                self.by_step[step][k][int((shingles * m).min())].append(len(self.names))
             self.names.append(name)
-
-    def candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Start and end of each window that agrees with a template in some band, and the template."""
-        found, last = set(), max(self.by_step, default=0)
-        for k, m in enumerate(_MULTIPLIERS if last else ()):
-            step = LEAST_STEP
-            padded = np.full(-(-len(shingles) // step) * step, np.iinfo("uint64").max, "uint64")
-            padded[: len(shingles)] = shingles * m
-            blocks = padded.reshape(-1, step).min(1)
-            while True:
+            self.sets.append(values[counts == 1])
+            self.ranks.append(ranks[counts == 1])
+
+    def candidates(self, shingles: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int, int]]:
+        """Template, first shingle and step of each window that agrees with a template in some band."""
+        if not self.by_step or not len(shingles):
+            return []
+        found, levels = set(), list(_levels(lengths, max(self.by_step)))
+        for k, m in enumerate(_MULTIPLIERS):
+            blocks = shingles * m
+            for step, first, continued, even in levels:
                 if step in self.by_step:
-                    wanted = self.by_step[step][k]
-                    windows = np.minimum(blocks, np.append(blocks[1:], np.iinfo("uint64").max))
+                    wanted, windows = self.by_step[step][k], blocks.copy()
+                    windows[continued] = np.minimum(blocks[continued], blocks[continued + 1])
                     for at in np.flatnonzero(np.isin(windows, np.array(list(wanted), "uint64"))).tolist():
-                        found.update((at * step, (at + 2) * step, t) for t in wanted[int(windows[at])])
-                if step >= last:
-                    break
-                if len(blocks) % 2:
-                    blocks = np.append(blocks, np.iinfo("uint64").max)
-                blocks, step = blocks.reshape(-1, 2).min(1), 2 * step
-        yield from sorted(found)
+                        found.update((t, int(first[at]), step) for t in wanted[int(windows[at])])
+                blocks = np.minimum.reduceat(blocks, even)
+        return sorted(found)
+
+    def occurrences(self, shingles: np.ndarray, t: int) -> Iterator[tuple[int, int, int]]:
+        """First shingle, last shingle and number of the template's shingles of each place that holds enough of it."""
+        own, ranks = self.sets[t], self.ranks[t]
+        at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        inside = np.flatnonzero(own[at] == shingles)
+        order = ranks[at[inside]]
+        # A new part begins where the template's order is broken; parts without a common shingle are one place.
+        parts = np.split(np.arange(len(inside)), np.flatnonzero(order[1:] <= order[:-1]) + 1)
+        seen, start, stop = set(), 0, 0
+        for part in [*parts, None]:
+            ranks_here = set() if part is None else set(order[part].tolist())
+            if part is None or seen & ranks_here or (seen and inside[part[-1]] - start > 2 * len(own) + SHINGLE_WORDS):
+                if seen and len(seen) >= LEAST_CONTAINMENT * len(own):
+                    yield start, stop, len(seen)
+                seen = set()
+            if ranks_here:
+                start = start if seen else int(inside[part[0]])
+                seen, stop = seen | ranks_here, int(inside[part[-1]])
 
     def matches(self, texts: list[str | None]) -> Iterator[tuple[int, str, int, int, float]]:
         """Position of the text, licence, first word, words and containment of each notice."""
-        parts = [_hashed(tokens(t)) for t in texts]
-        gap = np.zeros(SHINGLE_WORDS, "uint64")
-        words = np.concatenate([x for p in parts for x in (p, gap)] or [gap])
-        ends = np.cumsum([len(p) + len(gap) for p in parts])
-        shingles, best = _shingles(words), {}
-        for first, end, t in self.candidates(shingles):
-            inside = np.flatnonzero(np.isin(shingles[first:end], self.sets[t]))
-            contained = len(np.unique(shingles[first:end][inside])) / len(self.sets[t])
-            if contained < LEAST_CONTAINMENT:
-                continue
-            start, stop = first + int(inside[0]), first + int(inside[-1]) + SHINGLE_WORDS
-            found = best.setdefault(t, [])
-            if found and start < found[-1][1]:  # two windows hold parts of one notice: the fuller match counts
-                if contained > found[-1][2]:
-                    found[-1] = (start, stop, contained)
+        parts = [_shingles(_hashed(tokens(t))) for t in texts]
+        if not parts:
+            return
+        lengths = np.array([len(p) for p in parts])
+        begins = np.cumsum(lengths) - lengths
+        regions: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
+        for t, first, step in self.candidates(np.concatenate(parts), lengths):
+            n = int(np.searchsorted(begins, first, side="right")) - 1
+            start, stop = max(first - int(begins[n]) - step, 0), first - int(begins[n]) + 3 * step
+            known = regions[n, t]
+            if known and start <= known[-1][1]:
+                known[-1][1] = max(stop, known[-1][1])
             else:
-                found.append((start, stop, contained))
-        for t, found in best.items():
-            for start, stop, contained in found:
-                n = int(np.searchsorted(ends, start, side="right"))
-                yield n, self.names[t], start - int(ends[n]) + len(parts[n]) + len(gap), stop - start, contained
-
-
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+                known.append([start, stop])
+        found = defaultdict(list)
+        for (n, t), places in regions.items():
+            for start, stop in places:
+                for a, b, held in self.occurrences(parts[n][start:stop], t):
+                    found[n].append((-held, -held / len(self.sets[t]), start + a, start + b + SHINGLE_WORDS, self.names[t]))
+        for n in sorted(found):
+            taken = np.zeros(lengths[n] + SHINGLE_WORDS, bool)
+            for _, contained, start, stop, name in sorted(found[n]):
+                if 2 * taken[start:stop].sum() <= stop - start:
+                    taken[start:stop] = True
+                    yield n, name, start, stop - start, -contained
+
+
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES + LICENSES) -> DataFrame:
     """A row for each licence notice in each document: where it starts, in words, and how much of the template it has."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -133,6 +133,22 @@ def test_short_notices_are_found_among_any_words():
     assert sorted(found) == [(i, "MIT", n, 5, 1.0) for i, n in enumerate(before)]
 
 
+def test_each_text_is_searched_on_its_own():
+    rng = random.Random(16)
+    filler = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    known = license_scan.NOTICES + license_scan.LICENSES
+    templates = license_scan.Templates(known)
+    apache, mit = known[1][1].split(), known[3][1].split()
+    texts = [" ".join(apache)] * 6 + [" ".join(mit[:14]), " ".join(mit[14:]), None, "", f"{' '.join(mit)} {filler(3)} {' '.join(mit)}"]
+    texts += [" ".join(apache[-9:] + apache), *(f"{filler(rng.randrange(300))} {text} {filler(9)}" for _, text in known * 3)]
+    alone = [(n, *m[1:]) for n, text in enumerate(texts) for m in templates.matches([text])]
+    assert list(templates.matches(texts)) == alone
+    words = lambda text: len(license_scan.tokens(text))
+    assert [m[:4] for m in alone if m[0] < 12] == [
+        *((n, "Apache-2.0", 0, words(texts[0])) for n in range(6)), (10, "MIT", 0, len(mit)), (10, "MIT", len(mit) + 3, len(mit)), (11, "Apache-2.0", 9, len(apache))]
+    assert [(m[1], m[3]) for m in alone if m[0] >= 12] == [(name, words(text)) for name, text in known * 3]
+
+
 def test_benchmark_passages_also_when_reordered(spark):
     rng = random.Random(6)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
