@@ -11,8 +11,9 @@ Equal paragraphs are one class before any band is compared. A band with very man
 rarest shingles, of which two similar paragraphs must share one. Where a part is still large (variants of one passage),
 its paragraphs are compared with the most frequent one, and only those unlike it with all others. No link is lost by this.
 
-Words are compared without case and punctuation. Defined results: null and empty texts have no paragraphs. Rows with
-equal doc_id and text count as one document. Null ids come first in the order of occurrences.
+Words are compared without case and punctuation. Defined results: null and empty texts and empty tables have no
+paragraphs. Documents are told apart by doc_id and text together, so rows equal in both count as one document, and others
+that share an id or have none don't. Null ids come first in the order of occurrences; as kept documents they aren't named.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
 
 
 def paragraphs(docs: DataFrame, settings: PassageSettings = PassageSettings(), with_shingles: bool = False) -> DataFrame:
-    """doc_id, first_word, n_words and hash of every paragraph, with its band keys or else its shingles."""
+    """doc_id, text_hash, first_word, n_words and hash of every paragraph, with its band keys or else its shingles."""
     last = "shingles" if with_shingles else "bands"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +132,12 @@ def paragraphs(docs: DataFrame, settings: PassageSettings = PassageSettings(), w
                 else:
                     lists = _lists(cut.bands(settings).reshape(-1), np.arange(1, len(n) + 1) * settings.bands)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(cut.text_of)), pa.array(cut.first_word.astype("int32")), pa.array(n.astype("int32")),
+                    *(part.column(c).take(pa.array(cut.text_of)) for c in (0, 2)), pa.array(cut.first_word.astype("int32")), pa.array(n.astype("int32")),
                     pa.array(cut.hashes.view("int64")), lists,
-                ], ["doc_id", "first_word", "n_words", "hash", last])
+                ], ["doc_id", "text_hash", "first_word", "n_words", "hash", last])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, f"doc_id long, first_word int, n_words int, hash long, {last} array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, f"doc_id long, text_hash long, first_word int, n_words int, hash long, {last} array<long>"
     )
 
 
@@ -208,19 +209,19 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     roots = components(similar_paragraphs(docs, found, settings))
     # Only classes that occur twice or have a link can repeat anything.
     linked = roots.select("node", "root").union(roots.select("root", "root")).distinct().toDF("hash", "root")
-    classes = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first_word")).alias("first"))
+    classes = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "first_word")).alias("first"))
     classes = classes.join(linked, "hash", "left").where("n > 1 or root is not null").select("hash", "first", F.coalesce("root", "hash").alias("root"))
     classes = materialise(spark, classes, "passage-classes")
     firsts = classes.groupBy("root").agg(F.min("first").alias("kept"))
     known = classes.join(firsts, "root").select("hash", "kept")
 
-    gone = found.select("hash", "doc_id", "first_word", "n_words").join(known, "hash").where(F.struct("doc_id", "first_word") > F.col("kept"))
-    gone = gone.select("doc_id", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id")).distinct()
-    in_text = Window.partitionBy("doc_id").orderBy("first_word")
+    gone = found.select("hash", "doc_id", "text_hash", "first_word", "n_words").join(known, "hash").where(F.struct("doc_id", "text_hash", "first_word") > F.col("kept"))
+    gone = gone.select("doc_id", "text_hash", "first_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id")).distinct()
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("first_word")
     starts = F.coalesce(F.lag(F.col("first_word") + F.col("n_words")).over(in_text) < F.col("first_word"), F.lit(True))
     spans = gone.withColumn("starts", starts.cast("int")).withColumn("span", F.sum("starts").over(in_text))
     return (
-        spans.groupBy("doc_id", "span")
+        spans.groupBy("doc_id", "text_hash", "span")
         .agg(F.min("first_word").alias("first_word"), F.sum("n_words").cast("int").alias("n_words"), F.sort_array(F.collect_set("kept_doc_id")).alias("kept_doc_ids"))
-        .where(F.col("n_words") >= settings.least_words).drop("span")
+        .where(F.col("n_words") >= settings.least_words).drop("text_hash", "span")
     )

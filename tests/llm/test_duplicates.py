@@ -179,6 +179,16 @@ def test_passages_inside_other_texts_are_found(spark):
     assert substring_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_documents_without_ids_of_their_own(spark):
+    rng = random.Random(12)
+    words = lambda n: " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+    passage, other = words(60), words(60)
+    rows = [(None, f"{words(n)} {passage} {words(30)}") for n in (10, 20, 30)] + [(7, f"{words(n)} {other} {words(30)}") for n in (10, 20, 30)]
+    docs = spark.createDataFrame(rows + rows[:1] + rows[-1:], "doc_id long, text string")
+    found = substring_dedup.repeated_passages(docs).where("n_words > 30").collect()
+    assert sorted((str(r.doc_id), r.kept_doc_ids) for r in found) == [("7", [7])] * 2 + [("None", [])] * 2
+
+
 def test_crowded_bands_still_link_variants(spark):
     rng = random.Random(8)
     base = [f"w{rng.randrange(9000)}" for _ in range(60)]

@@ -1,10 +1,12 @@
 """Packing, secrets, licences, benchmark passages and WARC records: round trips and plain-Python versions."""
 
+import gzip
 import json
 import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -188,6 +190,36 @@ def test_warc_records_refer_to_their_source(spark):
     assert text.headers["WARC-Refers-To"] == "<urn:uuid:1>" and text.headers["WARC-Block-Digest"] == warc.digest(bytes(text.block))
     data = json.loads(bytes(got[1, "metadata"].block))
     assert data["source"] == source and data["payload_digest"] == "sha1:GIVEN" and data["links"] == ["http://a.org/x"]
-    assert (data["title"], data["language"], data["http"]["content-type"]) == ("A & B", "fr", "text/html; charset=latin-1")
+    assert (data["title"], data["language"], data["http"]) == ("A & B", "fr", [["Content-Type", "text/html; charset=latin-1"]])
     head, block = bytes(warc.derivatives(responses).where("page_id = 1").select(warc.serialised(F.col("headers"), F.col("block")).alias("x")).collect()[1].x).split(b"\r\n\r\n", 1)
     assert head.startswith(b"WARC/1.0\r\n") and block == bytes(text.block) + b"\r\n\r\n"
+
+
+def test_encoded_bodies_and_repeated_headers():
+    page = "<p>Hello</p><p>wörld</p>".encode()
+    chunked = lambda body, n: b"".join(b"%x;x=1\r\n%s\r\n" % (len(body[i : i + n]), body[i : i + n]) for i in range(0, len(body), n)) + b"0\r\n\r\n"
+    deflated = zlib.compress(page)
+    cases = [
+        ("Transfer-Encoding: chunked", chunked(page, 5)), ("Transfer-Encoding: chunked", page), ("Content-Encoding: gzip", gzip.compress(page)),
+        ("Content-Encoding: gzip", page), ("Content-Encoding: gzip", gzip.compress(page[:12]) + gzip.compress(page[12:])), ("content-encoding: deflate", deflated),
+        ("Content-Encoding: deflate", deflated[2:-4]), ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(page), 7)),
+        ("Content-Encoding: gzip", gzip.compress(page)[:-6]),
+    ]
+    for headers, body in cases:
+        (_, metadata), (_, text) = warc.derive({}, f"HTTP/1.1 200 OK\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n{headers}\r\n\r\n".encode() + body)
+        assert text.decode() == "Hello\nwörld"
+        data = json.loads(metadata)
+        assert data["http"][:2] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]] and data["payload_digest"] == warc.digest(body)
+    ids = {headers["WARC-Record-ID"] for text in (b"a", b"b", b"b") for headers, _ in warc.derive({}, text)}
+    assert len(ids) == 4
+
+
+def test_unclosed_tags_take_no_longer_than_others():
+    start = time.monotonic()
+    for tag in ("<script>x", "<!-- ", "<p ", "<a href", "<title>", "<html ", "<head>", "<head><style>", "<head></head><script>", "<a href='"):
+        for end in ("", ">"):
+            warc.read_page(tag * (2_000_000 // len(tag)) + end)
+    assert time.monotonic() - start < 60
+    # What stands after a script that never ends is shown.
+    page = warc.read_page("<head><title>A</title><script>'</head>'</script><link></head>one<script>two<b>three</b><!--x--><pre>four</pre>")
+    assert (page.title, page.text) == ("A", "onetwothree\nfour")
