@@ -49,3 +49,29 @@ def test_contaminants_and_functions_keep_their_bounds(spark, medium_dir):
     found = profiles.function_prevalence(spark, medium_dir).toPandas()
     assert found.groupby(["kind", "sample_type"]).mean_share.sum().map(lambda s: s == pytest.approx(1)).all()
     assert found.prevalence.between(0, 1).all() and not found.duplicated(["kind", "feature", "sample_type"]).any()
+
+
+def test_contaminants_equal_a_plain_count(spark, medium_dir, taxa, tmp_path):
+    # The same tables with blanks as the only deliverable samples give the blanks' rows.
+    for name in ("run_info", "tree_files", "taxonomy_lines"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_dir}/{name}.parquet")
+    tracker = pd.read_parquet(f"{medium_dir}/tracker.parquet")
+    tracker["sample_type"] = tracker.sample_type.map({"blank": "filters"})
+    tracker.to_parquet(tmp_path / "tracker.parquet")
+    blanks = pd.concat([combine.combined_table(spark, str(tmp_path), k).toPandas().assign(kind=k) for k in ("LSU", "SSU")])
+    blanks["abundance"] = blanks.abundance.astype(float).fillna(0)
+
+    def holders(rows):
+        lineage = rows[list(RANK_COLUMNS)].fillna("").agg(";".join, axis=1) if len(rows) else pd.Series(dtype=str)
+        sums = rows.abundance.groupby([rows.kind, lineage.rename("lineage"), rows.ref_code]).sum()
+        found = {}
+        for kind, line, code in sums[sums > 0].index:
+            found.setdefault((kind, line), set()).add(code)
+            found.setdefault(kind, set()).add(code)
+        return found
+
+    b, s = holders(blanks), holders(taxa)
+    share = lambda found, key: len(found.get(key, ())) / max(len(found.get(key[0], ())), 1)
+    want = {key: (len(b[key]), len(s.get(key, ())), share(b, key), share(s, key)) for key in b if isinstance(key, tuple)}
+    got = {(r.kind, r.lineage): tuple(r)[2:] for r in profiles.blank_contaminants(spark, medium_dir).collect()}
+    assert got and got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
