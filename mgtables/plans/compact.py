@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from .. import KINDS
 from .refresh import DELIVERY_SCHEMA, _current_rows, current_deliveries, read_refreshed_table
 
-#: Rows that a compacted file holds at most; about 200 MB.
-ROWS_PER_FILE = 20_000_000
+#: Rows of a compacted file; about 100 to 200 MB. A full combine writes no fewer files.
+ROWS_PER_FILE = 10_000_000
 
 
 def delivery_folder(tables_dir: str, kind: str, delivery: str) -> str:
@@ -42,7 +42,8 @@ def compact(spark: SparkSession, tables_dir: str, kind: str, rows_per_file: int
         return
     # Sorts right after the latest delivery merged, and before any that starts later.
     delivery = f"{total.latest}~{uuid.uuid4().hex[:8]}"
-    _current_rows(spark, tables_dir, kind, current).repartition(files).write.parquet(delivery_folder(tables_dir, kind, delivery))
+    # Each task copies some of the small files into one, so no row is shuffled.
+    _current_rows(spark, tables_dir, kind, current).coalesce(files).write.parquet(delivery_folder(tables_dir, kind, delivery))
     # One file, so that all keys change over at once.
     record = current.withColumn("delivery", F.lit(delivery)).select([c.split()[0] for c in DELIVERY_SCHEMA.split(", ")])
     record.coalesce(1).write.mode("append").parquet(os.path.join(tables_dir, "deliveries"))

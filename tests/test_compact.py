@@ -43,3 +43,21 @@ def test_many_deliveries_become_one(spark, small_dir, tmp_path, monkeypatch):
     refresh.add_delivery(spark, late, files.where(F.col("run_id") == runs[0]), out)
     gone = {r.ref_code for r in files.where(F.col("run_id") == runs[0]).collect()}
     assert_same_rows(refresh.read_refreshed_table(spark, out, "go").collect(), [r for r in rows if r.ref_code not in gone])
+
+
+def test_samples_stay_together_in_compacted_files(spark, medium_dir, tmp_path):
+    out, inp = str(tmp_path / "tables"), Inputs(spark, medium_dir)
+    files = refresh.chosen_files(inp, inp.tree_files).where(F.col("kind") == "go")
+    runs = [r.run_id for r in files.select("run_id").distinct().orderBy("run_id").collect()]
+    for run in runs[:3]:
+        refresh.add_delivery(spark, inp, files.where(F.col("run_id") == run), out)
+    rows = refresh.read_refreshed_table(spark, out, "go").collect()
+    n_files = len(compact.data_files(spark, out, "go"))
+    assert len(runs) >= 3 and n_files >= 3
+
+    compact.compact(spark, out, "go", rows_per_file=-(-len(rows) // 2))
+    table = refresh.read_refreshed_table(spark, out, "go")
+    assert_same_rows(table.collect(), rows)
+    assert len(compact.data_files(spark, out, "go")) == 2
+    places = table.select("ref_code", F.input_file_name().alias("file")).distinct()
+    assert places.count() == places.select("ref_code").distinct().count()
