@@ -64,3 +64,16 @@ def test_ordered_job_writes_rows_in_sheet_then_line_order(spark, medium_dir, tmp
     assert [r[0] for r in rows] == [r[0] for r in as_text]
     assert [r[1] for r in rows] == [r[1] for r in as_text]
     assert len(rows) == len(expected)
+
+
+def test_rows_are_put_into_folders_without_sorting_them(spark, tmp_path):
+    from mgtables.sinks import write_parquet_by
+
+    df = spark.range(1000).selectExpr("id", "cast(id % 5 as string) AS kind")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_parquet_by(df, "kind", str(tmp_path / "t"), 5)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    assert_same_rows(spark.read.schema(df.schema).parquet(str(tmp_path / "t")).collect(), df.collect())
