@@ -56,8 +56,8 @@ def test_samples_stay_together_in_compacted_files(spark, medium_dir, tmp_path):
     assert len(runs) >= 3 and n_files >= 3
 
     compact.compact(spark, out, "go", rows_per_file=-(-len(rows) // 2))
-    table = refresh.read_refreshed_table(spark, out, "go")
-    assert_same_rows(table.collect(), rows)
-    assert len(compact.data_files(spark, out, "go")) == 2
-    places = table.select("ref_code", F.input_file_name().alias("file")).distinct()
+    assert_same_rows(refresh.read_refreshed_table(spark, out, "go").collect(), rows)
+    written = compact.data_files(spark, out, "go")
+    assert len(written) == 2
+    places = spark.read.parquet(*written).select("ref_code", F.input_file_name().alias("file")).distinct()
     assert places.count() == places.select("ref_code").distinct().count()
