@@ -44,3 +44,19 @@ def make_tables(spark, tmp_path):
         return str(folder)
 
     return make
+
+
+@pytest.fixture
+def writer_log(spark):
+    """What Spark logs while it writes a folder for each value of a column; it says there when a task turns to sorting."""
+    name = "org.apache.spark.sql.execution.datasources.DynamicPartitionDataConcurrentWriter"
+    log4j, said = spark._jvm.org.apache.logging.log4j, spark._jvm.java.io.StringWriter()
+    appender = log4j.core.appender.WriterAppender.createAppender(None, None, said, "writer_log", False, True)
+    appender.start()
+    logger = log4j.LogManager.getLogger(name)
+    former = logger.getLevel()
+    log4j.core.config.Configurator.setLevel(name, log4j.Level.INFO)
+    logger.addAppender(appender)
+    yield said
+    logger.removeAppender(appender)
+    log4j.core.config.Configurator.setLevel(name, former)

@@ -77,3 +77,15 @@ def test_rows_are_put_into_folders_without_sorting_them(spark, tmp_path):
     assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
     assert_same_rows(spark.read.schema(df.schema).parquet(str(tmp_path / "t")).collect(), df.collect())
+
+
+def test_tasks_that_meet_every_kind_do_not_sort_their_rows(spark, tmp_path, writer_log):
+    from mgtables.sinks import write_parquet_by
+
+    df = spark.range(0, 1000, 1, 2).selectExpr("id", "cast(id % 5 as string) AS kind")
+    write_parquet_by(df, "kind", str(tmp_path / "all"), 5)
+    assert "sort" not in writer_log.toString()
+    write_parquet_by(df, "kind", str(tmp_path / "more"), 3)  # more values than promised
+    assert "sort" in writer_log.toString()
+    for folder in ("all", "more"):
+        assert_same_rows(spark.read.schema(df.schema).parquet(str(tmp_path / folder)).collect(), df.collect())
