@@ -52,3 +52,10 @@ def test_first_run_combines_the_files_listed_before(spark, small_dir):
     report = refresh.refresh_tables_job(spark, small_dir)
     assert report.columns == ["run_id", "ref_code", "kind", "root", "mtime", "n_rows"]
     assert {r.kind for r in report.collect()} <= set(KINDS)
+
+
+def test_a_delivery_is_added_without_sorting_its_lines(spark, medium_dir, tmp_path, writer_log):
+    inp = Inputs(spark, medium_dir)
+    record = refresh.add_delivery(spark, inp, refresh.chosen_files(inp, inp.tree_files), str(tmp_path / "tables"))
+    assert {r.kind for r in record.where("n_rows > 0").collect()} == set(KINDS)
+    assert "sort" not in writer_log.toString()
