@@ -13,11 +13,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import KINDS
-from .refresh import DELIVERY_SCHEMA, _current_rows, current_deliveries, read_refreshed_table
+from .refresh import DELIVERY_SCHEMA, current_deliveries, read_refreshed_table
 
 #: Rows of a compacted file; about 100 to 200 MB. A full combine writes no fewer files.
 ROWS_PER_FILE = 10_000_000
@@ -33,20 +33,32 @@ def data_files(spark: SparkSession, tables_dir: str, kind: str) -> list[str]:
     return spark.read.parquet(*[delivery_folder(tables_dir, kind, r.delivery) for r in deliveries]).inputFiles() if deliveries else []
 
 
-def compact(spark: SparkSession, tables_dir: str, kind: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Merge a table's current deliveries into one, unless it already lies in as few files as that would give."""
+def totals_of_rows() -> list[Column]:
+    """``n_rows`` and ``abundance`` of a table."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("abundance"), F.lit(0)).cast("double").alias("abundance")]
+
+
+def compact(spark: SparkSession, tables_dir: str, kind: str, rows_per_file: int = ROWS_PER_FILE) -> tuple[int, int, dict | None]:
+    """Merge a table's current deliveries into one, unless it already lies in as few files as that would give.
+
+    Returns the number of files before and after, and ``totals_of_rows`` of the rows if they were written.
+    """
     current = current_deliveries(spark, tables_dir, kind)
     total = current.agg(F.sum("n_rows").alias("rows"), F.max("delivery").alias("latest")).first()
     files = max(1, -(-(total.rows or 0) // rows_per_file))
-    if total.latest is None or len(data_files(spark, tables_dir, kind)) <= files:
-        return
+    before = len(data_files(spark, tables_dir, kind))
+    if total.latest is None or before <= files:
+        return before, before, None
     # Sorts right after the latest delivery merged, and before any that starts later.
     delivery = f"{total.latest}~{uuid.uuid4().hex[:8]}"
-    # Each task copies some of the small files into one, so no row is shuffled.
-    _current_rows(spark, tables_dir, kind, current).coalesce(files).write.parquet(delivery_folder(tables_dir, kind, delivery))
+    # Each task copies some of the small files into one, so no row is shuffled. Rows are summed up on their way.
+    written = Observation()
+    rows = read_refreshed_table(spark, tables_dir, kind, current).observe(written, *totals_of_rows())
+    rows.coalesce(files).write.parquet(delivery_folder(tables_dir, kind, delivery))
     # One file, so that all keys change over at once.
     record = current.withColumn("delivery", F.lit(delivery)).select([c.split()[0] for c in DELIVERY_SCHEMA.split(", ")])
     record.coalesce(1).write.mode("append").parquet(os.path.join(tables_dir, "deliveries"))
+    return before, len(data_files(spark, tables_dir, kind)), written.get
 
 
 def retired_folders(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -58,12 +70,10 @@ def retired_folders(spark: SparkSession, tables_dir: str, kind: str) -> DataFram
 
 def run_compact(spark: SparkSession, tables_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Compact all seven tables; returns ``kind, n_rows, abundance, files_before, files_after``."""
-    files, totals = [], None
+    report = []
     for kind in KINDS:
-        before = len(data_files(spark, tables_dir, kind))
-        compact(spark, tables_dir, kind, rows_per_file)
-        files.append((kind, before, len(data_files(spark, tables_dir, kind))))
-        table = read_refreshed_table(spark, tables_dir, kind)
-        total = table.agg(F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("abundance"), F.lit(0)).cast("double").alias("abundance"))
-        totals = total if totals is None else totals.unionAll(total)
-    return totals.join(F.broadcast(spark.createDataFrame(files, "kind string, files_before bigint, files_after bigint")), "kind")
+        before, after, totals = compact(spark, tables_dir, kind, rows_per_file)
+        if totals is None:
+            totals = read_refreshed_table(spark, tables_dir, kind).agg(*totals_of_rows()).first().asDict()
+        report.append((kind, totals["n_rows"], totals["abundance"], before, after))
+    return spark.createDataFrame(report, "kind string, n_rows bigint, abundance double, files_before bigint, files_after bigint")

@@ -76,15 +76,21 @@ def current_deliveries(spark: SparkSession, tables_dir: str, kind: str) -> DataF
 def _current_rows(spark: SparkSession, tables_dir: str, kind: str, current: DataFrame) -> DataFrame:
     """Rows of the current deliveries with their ``run_id``; no file of another delivery is read."""
     # One name for each refresh since the last compaction.
-    names = [r.delivery for r in current.select("delivery").distinct().collect()]
-    rows = spark.read.parquet(os.path.join(tables_dir, kind)).where(F.col("delivery").isin(names))
-    return rows.join(bounded_broadcast(current.select("run_id", "delivery")), ["run_id", "delivery"]).drop("delivery")
+    found = current.agg(F.collect_set("delivery").alias("names"), F.count(F.lit(1)).alias("keys")).first()
+    rows = spark.read.parquet(os.path.join(tables_dir, kind)).where(F.col("delivery").isin(found.names))
+    keys = bounded_broadcast(current.select("run_id", "delivery"), upper_bound=found["keys"])
+    return rows.join(keys, ["run_id", "delivery"]).drop("delivery")
 
 
-def read_refreshed_table(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    """A combined table as it stands: each sample key's rows from the last delivery that names it."""
+def read_refreshed_table(spark: SparkSession, tables_dir: str, kind: str, current: DataFrame | None = None) -> DataFrame:
+    """A combined table as it stands: each sample key's rows from the last delivery that names it.
+
+    Given the record of those deliveries as ``current``, the rows keep their ``run_id``.
+    """
     if kind not in KINDS:
         raise ValueError(f"not a summary kind: {kind}")
+    if current is not None:
+        return _current_rows(spark, tables_dir, kind, current)
     return _current_rows(spark, tables_dir, kind, current_deliveries(spark, tables_dir, kind)).drop("run_id")
 
 

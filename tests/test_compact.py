@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mgtables import KINDS
 from mgtables.plans import compact, refresh
 from mgtables.sources.tables import Inputs, Tables
 
@@ -61,3 +62,27 @@ def test_samples_stay_together_in_compacted_files(spark, medium_dir, tmp_path):
     assert len(written) == 2
     places = spark.read.parquet(*written).select("ref_code", F.input_file_name().alias("file")).distinct()
     assert places.count() == places.select("ref_code").distinct().count()
+
+
+def test_report_reads_each_table_once(spark, small_dir, tmp_path):
+    out, inp = str(tmp_path / "tables"), Inputs(spark, small_dir)
+    files = refresh.chosen_files(inp, inp.tree_files)
+    refresh.add_delivery(spark, inp, files.limit(0), out)
+    assert {tuple(r)[:3] for r in compact.run_compact(spark, out).collect()} == {(kind, 0, 0.0) for kind in KINDS}
+
+    first = F.col("run_id") == files.agg(F.min("run_id")).first()[0]
+    refresh.add_delivery(spark, inp, files.where(first), out)
+    refresh.add_delivery(spark, inp, files.where(~first), out)
+    want = {}
+    for kind in KINDS:
+        table = refresh.read_refreshed_table(spark, out, kind)
+        want[kind] = tuple(table.agg(F.count(F.lit(1)), F.sum("abundance").cast("double")).first())
+
+    runs = spark._jsparkSession.sharedState().statusStore()
+    for merged in (True, False):  # the second time, there is nothing to merge
+        begun = runs.executionsList().size()
+        got = compact.run_compact(spark, out).collect()
+        assert {r.kind: (r.n_rows, pytest.approx(r.abundance)) for r in got} == want
+        assert all((r.files_after < r.files_before) == merged for r in got)
+        plans = [runs.executionsList().apply(i).physicalPlanDescription() for i in range(begun, runs.executionsList().size())]
+        assert sum("ReadSchema: struct<" in p and "abundance:" in p for p in plans) == len(KINDS)
